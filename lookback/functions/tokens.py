@@ -27,20 +27,30 @@ VARIABLE_WIND_VALUE = -1
 ZERO_PRECIP_TOKENS = ("T", " ")
 
 
+# Leading or trailing white space of any kind, the no-break space included
+# (some exports pad numbers with it).
+SURROUNDING_SPACE = r"(?U)^\s+|\s+$"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_spaces(c: Column | str) -> Column:
+    """The text without surrounding white space (Unicode-aware)."""
+    return F.regexp_replace(_col(c), SURROUNDING_SPACE, "")
+
+
 def parse_number(c: Column | str) -> Column:
     """The text as a double with surrounding spaces ignored; null otherwise."""
-    text = F.trim(_col(c))
+    text = strip_spaces(c)
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def sky_code(c: Column | str) -> Column:
     """Code of the last cloud layer; ``OTHER`` for null, blank, all-digit or
     layers without a letter run ending in digits only."""
-    code = F.regexp_extract(F.trim(_col(c)), SKY_CODE_PATTERN, 1)
+    code = F.regexp_extract(strip_spaces(c), SKY_CODE_PATTERN, 1)
     return F.coalesce(F.nullif(code, F.lit("")), F.lit(SKY_CODE_FALLBACK))
 
 

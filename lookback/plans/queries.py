@@ -31,13 +31,13 @@ from lookback.plans.storage import run_folder
 from lookback.schemas import FLIGHT_RECORD_TYPES
 from lookback.sources import chunks as ch
 from lookback.sources.tables import flight_conversion_failures as conversion_failures_of
+from lookback.sources.tables import read_weather_raw as read_weather_columns
 from lookback.sources.tables import (
     AIRPORT_STATIONS,
     FLIGHT_RECORDS,
     WEATHER_READINGS,
     read_flight_records,
     read_stations,
-    read_weather_raw,
     read_weather_records,
     table_path,
 )
@@ -54,7 +54,7 @@ def _raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_weather_raw(spark, table_path(data_dir, WEATHER_READINGS))
+    return read_weather_columns(spark, table_path(data_dir, WEATHER_READINGS))
 
 
 def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def read_flights_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _raw_flights(spark, data_dir)
 
 
-def read_weather_used_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_weather_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine weather columns the cleaning uses, measures as stored text."""
     return _raw_weather(spark, data_dir)
 
