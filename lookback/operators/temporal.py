@@ -73,10 +73,19 @@ def complete_days(buckets: DataFrame) -> DataFrame:
 
 
 def _window(history: Column, anchor: Column, hours: int) -> Column:
+    """Readings of a bucket in ``(anchor - hours, anchor]``, by time."""
     start = add_hours(anchor, -hours)
     return F.filter(history, lambda r: (r["obs_ts"] > start) & (r["obs_ts"] <= anchor))
 
 
+def _complete_window(history: Column, anchor: Column, hours: int) -> Column:
+    """The same cut from a complete bucket, by position: index 0 holds 12:00 of
+    the previous day, so the hour ``h`` of the bucket date sits at ``h + 12``.
+    A plain slice keeps the expression cheap wherever it is inlined."""
+    lead = BUCKET_HOURS - 24
+    return F.slice(history, F.hour(anchor) + (lead - hours + 2), F.lit(hours))
+
+
 def _lookback(
     flights: DataFrame,
     buckets: DataFrame,
@@ -89,6 +98,8 @@ def _lookback(
 ) -> DataFrame:
     if coverage not in (COVERAGE_BUCKET, COVERAGE_WINDOW):
         raise ValueError(f"coverage must be {COVERAGE_BUCKET!r} or {COVERAGE_WINDOW!r}")
+    if not 1 <= hours <= BUCKET_HOURS - 24:
+        raise ValueError(f"hours must be between 1 and {BUCKET_HOURS - 24}, got {hours}")
     usable = complete_days(buckets) if coverage == COVERAGE_BUCKET else buckets
     side = usable.select(
         F.col("airport_id").alias(airport_col),
@@ -96,8 +107,9 @@ def _lookback(
         F.col("history").alias("_bucket_history"),
     )
     cols = flights.columns
+    cut = _complete_window if coverage == COVERAGE_BUCKET else _window
     joined = flights.join(side, [airport_col, date_col]).select(
-        *cols, _window(F.col("_bucket_history"), F.col(anchor_col), hours).alias(out_col)
+        *cols, cut(F.col("_bucket_history"), F.col(anchor_col), hours).alias(out_col)
     )
     if coverage == COVERAGE_WINDOW:
         joined = joined.where(F.size(out_col) == hours)

@@ -142,6 +142,18 @@ def hourly_readings(cleaned: DataFrame, key: str = "wban") -> DataFrame:
     )
 
 
+def hourly_from_raw(raw: DataFrame, key: str = "wban") -> DataFrame:
+    """Raw readings (the nine used columns) to one imputed reading per
+    (key, hour). The one shuffle by (key, obs_date) comes first, so the token
+    parsing runs spread over the shuffled partitions rather than inside the
+    scan tasks, at no extra shuffle."""
+    by_day = raw.repartition(key, "obs_date")
+    tokens = clean_weather_tokens(by_day)
+    return hourly_timestamp(
+        first_reading_per_hour(impute_daily_means(dedup_readings(tokens, key), key), key)
+    )
+
+
 def reading_columns(df: DataFrame) -> DataFrame:
     """The eight fields of an hourly reading, typed as the joined table needs."""
     return df.select(

@@ -117,7 +117,7 @@ class Preparation:
 
     @cached_property
     def station_hourly(self) -> DataFrame:
-        return wx.hourly_readings(self.station_tokens, "wban")
+        return wx.hourly_from_raw(self.used_weather, "wban")
 
     @cached_property
     def weather(self) -> DataFrame:

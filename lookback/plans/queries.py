@@ -27,7 +27,7 @@ from lookback.functions import tokens as tk
 from lookback.plans import prediction as pr
 from lookback.plans.preparation import Preparation
 from lookback.plans.refresh import refresh_flight_weather
-from lookback.plans.storage import run_folder
+from lookback.plans.storage import checkpointed, run_folder
 from lookback.schemas import FLIGHT_RECORD_TYPES
 from lookback.sources import chunks as ch
 from lookback.sources.tables import flight_conversion_failures as conversion_failures_of
@@ -323,24 +323,29 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.index_categories(ft.feature_table(_prep(spark, data_dir).joined))
 
 
+def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table, checkpointed: the encoders make several passes."""
+    return checkpointed(spark, ft.feature_table(_prep(spark, data_dir).joined))
+
+
 def index_vector_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = ft.feature_table(_prep(spark, data_dir).joined)
+    table = _stored_features(spark, data_dir)
     model, _ = enc.encode_features(table)
     return enc.index_vector_categories(enc.assembled_vectors(model, table))
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, encoded = enc.encode_features(ft.feature_table(_prep(spark, data_dir).joined))
+    _, encoded = enc.encode_features(_stored_features(spark, data_dir))
     return enc.features_as_array(encoded)
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, encoded = enc.encode_features(ft.feature_table(_prep(spark, data_dir).joined))
+    _, encoded = enc.encode_features(_stored_features(spark, data_dir))
     return sp.class_counts(encoded)
 
 
 def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, encoded = enc.encode_features(ft.feature_table(_prep(spark, data_dir).joined))
+    _, encoded = enc.encode_features(_stored_features(spark, data_dir))
     return enc.features_as_array(sp.balance_classes(encoded))
 
 

@@ -45,11 +45,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage,
-    so later stages restart from the files rather than from the raw inputs."""
-    shared_root(spark)
-    return df.checkpoint(eager=True)
+def checkpointed(spark: SparkSession, df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet to a new folder under the shared root and
+    return it read back: the lineage is cut, later passes read columnar files,
+    and a lost executor re-reads files instead of recomputing the inputs.
+
+    (``Dataset.checkpoint`` would compute the plan twice, once to count and
+    once to save, unless the data were also cached.) Column metadata, such as
+    the feature vector's category attributes, travels in the Parquet schema."""
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_bounded(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:

@@ -50,8 +50,7 @@ def exact_dedup(
 
 def _rebuild_days(spark: SparkSession, raw_store: str, dates: list[int], airports: DataFrame) -> DataFrame:
     readings = spark.read.parquet(raw_store).where(F.col("obs_date").isin(dates))
-    tokens = wx.clean_weather_tokens(readings.select(*wx.WEATHER_USED_COLUMNS))
-    hourly = wx.hourly_readings(tokens, "wban")
+    hourly = wx.hourly_from_raw(readings.select(*wx.WEATHER_USED_COLUMNS), "wban")
     return wx.reading_columns(wx.attach_airport(hourly, airports)).withColumn(
         HOURLY_PARTITION, F.date_format("obs_ts", "yyyyMMdd").cast("int")
     )

@@ -56,7 +56,8 @@ def _close(a, b) -> bool:
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    return list(df.columns), [tuple(plain(v) for v in row) for row in df.collect()]
+    table = df.toArrow()
+    return list(df.columns), [tuple(plain(v) for v in row.values()) for row in table.to_pylist()]
 
 
 def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -67,9 +68,8 @@ def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def duckdb_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, [tuple(plain(v) for v in row) for row in cur.fetchall()]
+    table = con.execute(sql).fetch_arrow_table()
+    return list(table.column_names), [tuple(plain(v) for v in row.values()) for row in table.to_pylist()]
 
 
 def mismatch(got: list[tuple], want: list[tuple], limit: int = 3) -> str | None:
