@@ -68,7 +68,7 @@ def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def duckdb_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
-    table = con.execute(sql).fetch_arrow_table()
+    table = con.execute(sql).to_arrow_table()
     return list(table.column_names), [tuple(plain(v) for v in row.values()) for row in table.to_pylist()]
 
 
