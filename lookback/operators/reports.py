@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lookback.functions.timeparts import floor_hour
 from lookback.operators.features import DEFAULT_THRESHOLD, label_expr
+from lookback.operators.joins import salted_join
 from lookback.operators.sampling import DEFAULT_SEED, bernoulli_sample
 
 LATE_MINUTES = DEFAULT_THRESHOLD
@@ -248,7 +249,8 @@ def flights_dropped_by_join(flights: DataFrame, complete: DataFrame) -> DataFram
         F.col("airport_id").alias("dest_id"), F.col("bucket_date").alias("_arr_date"), F.lit(True).alias("_dest_ok")
     )
     keyed = flights.withColumns({"_dep_date": F.to_date("dep_ts"), "_arr_date": F.to_date("arr_ts")})
-    checked = keyed.join(origin_ok, ["origin_id", "_dep_date"], "left").join(dest_ok, ["dest_id", "_arr_date"], "left")
+    with_origin = salted_join(keyed, origin_ok, ["origin_id", "_dep_date"], "left")
+    checked = salted_join(with_origin, dest_ok, ["dest_id", "_arr_date"], "left", counts_from=keyed)
     reason = (
         F.when(F.col("dep_ts").isNull(), F.lit("bad_time"))
         .when(F.col("_origin_ok").isNull(), F.lit("origin_incomplete"))

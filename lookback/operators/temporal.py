@@ -14,8 +14,11 @@ interval join, so the plan turns it into equi-joins on day buckets:
 
 The bucket table is hash-partitioned by (airport, bucket date) by its own
 aggregation, which is exactly the join key, so both joins reuse that exchange
-and only the flights move. The lists are bounded (36 per bucket), and no key
-is hot: a hub airport's flights spread over its many days.
+and only the flights move. The lists are bounded (36 per bucket). A hub's
+flights spread over its days; should one airport-day still hold a large share
+of all flights, ``operators.joins.salted_join`` spreads it by copying
+its single bucket row into salts instead of sending all its flights to one
+task.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lookback.functions.timeparts import add_hours
+from lookback.operators.joins import HOT_KEY_ROWS, salted_join
 from lookback.schemas import LOOKBACK_HOURS, READING_FIELDS, slot_name
 
 BUCKET_HOURS = 36
@@ -95,6 +99,8 @@ def _lookback(
     out_col: str,
     hours: int,
     coverage: str,
+    hot_rows: int | None = HOT_KEY_ROWS,
+    counts_from: DataFrame | None = None,
 ) -> DataFrame:
     if coverage not in (COVERAGE_BUCKET, COVERAGE_WINDOW):
         raise ValueError(f"coverage must be {COVERAGE_BUCKET!r} or {COVERAGE_WINDOW!r}")
@@ -108,7 +114,10 @@ def _lookback(
     )
     cols = flights.columns
     cut = _complete_window if coverage == COVERAGE_BUCKET else _window
-    joined = flights.join(side, [airport_col, date_col]).select(
+    scalars = [c for c in ("origin_id", "dest_id", "dep_ts", "arr_ts", "delay_min") if c in cols]
+    joined = salted_join(
+        flights, side, [airport_col, date_col], hot_rows=hot_rows, counts_from=counts_from, salt_cols=scalars
+    ).select(
         *cols, cut(F.col("_bucket_history"), F.col(anchor_col), hours).alias(out_col)
     )
     if coverage == COVERAGE_WINDOW:
@@ -117,21 +126,35 @@ def _lookback(
 
 
 def origin_lookback_join(
-    flights: DataFrame, buckets: DataFrame, hours: int = LOOKBACK_HOURS, coverage: str = COVERAGE_BUCKET
+    flights: DataFrame,
+    buckets: DataFrame,
+    hours: int = LOOKBACK_HOURS,
+    coverage: str = COVERAGE_BUCKET,
+    hot_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add ``origin_history``: the origin readings in ``(dep_ts - hours, dep_ts]``,
     oldest first. ``flights`` comes from ``flight_day_keys``.
 
     With ``coverage="bucket"`` a flight is kept only when its origin's day bucket
     is complete; with ``"window"`` only its own hours must all be present."""
-    return _lookback(flights, buckets, "origin_id", "dep_date", "dep_ts", "origin_history", hours, coverage)
+    return _lookback(flights, buckets, "origin_id", "dep_date", "dep_ts", "origin_history", hours, coverage, hot_rows)
 
 
 def destination_lookback_join(
-    flights: DataFrame, buckets: DataFrame, hours: int = LOOKBACK_HOURS, coverage: str = COVERAGE_BUCKET
+    flights: DataFrame,
+    buckets: DataFrame,
+    hours: int = LOOKBACK_HOURS,
+    coverage: str = COVERAGE_BUCKET,
+    hot_rows: int | None = HOT_KEY_ROWS,
+    counts_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``dest_history``: the destination readings in ``(arr_ts - hours, arr_ts]``."""
-    return _lookback(flights, buckets, "dest_id", "arr_date", "arr_ts", "dest_history", hours, coverage)
+    """Add ``dest_history``: the destination readings in ``(arr_ts - hours, arr_ts]``.
+
+    ``counts_from`` may name the flights before the origin join, whose key
+    counts bound this input's and are cheaper to count."""
+    return _lookback(
+        flights, buckets, "dest_id", "arr_date", "arr_ts", "dest_history", hours, coverage, hot_rows, counts_from
+    )
 
 
 def widen_hour_slots(df: DataFrame, hours: int = LOOKBACK_HOURS) -> DataFrame:
@@ -154,7 +177,7 @@ def lookback_join(
     buckets = day_history_buckets(hourly)
     keyed = flight_day_keys(flights)
     with_origin = origin_lookback_join(keyed, buckets, hours, coverage)
-    with_dest = destination_lookback_join(with_origin, buckets, hours, coverage)
+    with_dest = destination_lookback_join(with_origin, buckets, hours, coverage, counts_from=keyed)
     return widen_hour_slots(with_dest, hours)
 
 

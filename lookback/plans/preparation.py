@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from lookback.operators import flights as fl
 from lookback.operators import temporal as tp
 from lookback.operators import weather as wx
+from lookback.operators.joins import HOT_KEY_ROWS
 from lookback.plans.storage import BROADCAST_ROW_LIMIT, broadcast_if_bounded
 from lookback.schemas import LOOKBACK_HOURS
 from lookback.sources.tables import read_inputs
@@ -39,7 +40,8 @@ class Preparation:
     """Lazy intermediate tables of the preparation job.
 
     ``stations_small`` tells whether the lookup (and therefore the airport list,
-    which is a subset of it) may be broadcast."""
+    which is a subset of it) may be broadcast; ``hot_rows`` is the number of
+    flights from which an (airport, date) key is joined by broadcast."""
 
     flights_raw: DataFrame
     weather_raw: DataFrame
@@ -47,6 +49,7 @@ class Preparation:
     stations_small: bool = True
     hours: int = LOOKBACK_HOURS
     coverage: str = tp.COVERAGE_BUCKET
+    hot_rows: int | None = HOT_KEY_ROWS
 
     @classmethod
     def from_dir(
@@ -135,11 +138,13 @@ class Preparation:
 
     @cached_property
     def with_origin(self) -> DataFrame:
-        return tp.origin_lookback_join(self.day_keys, self.buckets, self.hours, self.coverage)
+        return tp.origin_lookback_join(self.day_keys, self.buckets, self.hours, self.coverage, self.hot_rows)
 
     @cached_property
     def with_destination(self) -> DataFrame:
-        return tp.destination_lookback_join(self.with_origin, self.buckets, self.hours, self.coverage)
+        return tp.destination_lookback_join(
+            self.with_origin, self.buckets, self.hours, self.coverage, self.hot_rows, counts_from=self.day_keys
+        )
 
     @cached_property
     def joined(self) -> DataFrame:
