@@ -3,7 +3,7 @@ each weather measure and station is."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lookback.functions.timeparts import hhmm_timestamp, int_div
@@ -16,6 +16,7 @@ from lookback.functions.tokens import (
     sky_code,
 )
 from lookback.operators.flights import fill_missing_delays
+from lookback.operators.joins import salted_join
 from lookback.schemas import BLANK_FLIGHT_COLUMN, FLIGHT_FLAG_COLUMNS, FLIGHT_RECORD_TYPES
 
 # Cleaning rules in the order they are applied; every raw row falls under the
@@ -109,18 +110,31 @@ def flight_reasons(raw: DataFrame, stations: DataFrame) -> DataFrame:
     """Every raw flight row, unchanged, with the ``reason`` it is removed for
     (or ``kept``). Of a group of repeated rows the first one read is not a
     duplicate; the read position is taken at the scan, before any shuffle, so
-    a recomputed task assigns the same positions."""
+    a recomputed task assigns the same positions.
+
+    The first position of each group is found by aggregation (copies collapse
+    map-side) and joined back with hot groups salted, so a group of copies
+    holding much of the table is never ranked inside one task. The group key
+    is a struct of the compared values, which matches nulls as equal, as
+    grouping does."""
     delays = ("arr_delay_new", "weather_delay", "nas_delay")
     positioned = raw.withColumn("_pos", F.monotonically_increasing_id())
     # Keep the stored delay values for output; compare the filled ones.
     with_stored = positioned.select(*positioned.columns, *[F.col(c).alias(f"_raw_{c}") for c in delays])
-    filled = fill_missing_delays(with_stored).withColumn("_rule", _row_rule(with_stored))
-    copies = Window.partitionBy(F.col("_rule").isNull(), *FLIGHT_COMPARED_COLUMNS).orderBy("_pos")
-    ranked = filled.withColumn("_copy", F.row_number().over(copies))
-    looked = _with_lookup(ranked, stations)
+    filled = fill_missing_delays(with_stored).withColumns(
+        {"_rule": _row_rule(with_stored), "_group": F.struct(*FLIGHT_COMPARED_COLUMNS)}
+    )
+    candidates = filled.where(F.col("_rule").isNull())
+    firsts = candidates.groupBy("_group").agg(F.min("_pos").alias("_first"))
+    ranked = salted_join(candidates, firsts, ["_group"], salt_cols=["_pos"]).withColumn(
+        "_copy", F.col("_pos") != F.col("_first")
+    )
+    removed = filled.where(F.col("_rule").isNotNull()).withColumn("_copy", F.lit(False))
+    tagged = ranked.select(*removed.columns).unionByName(removed.select(*removed.columns))
+    looked = _with_lookup(tagged, stations)
     reason = (
         F.when(F.col("_rule").isNotNull(), F.col("_rule"))
-        .when(F.col("_copy") > 1, F.lit("duplicate"))
+        .when(F.col("_copy"), F.lit("duplicate"))
         .otherwise(_lookup_and_time_rule(looked))
     )
     raw_cols = [c for c in raw.columns if c != BLANK_FLIGHT_COLUMN]
@@ -177,10 +191,10 @@ def validate_raw_weather(raw: DataFrame) -> DataFrame:
 
 
 def _repeat_groups(raw: DataFrame) -> DataFrame:
-    """Distinct raw weather rows with their copy count, partitioned by
-    (wban, obs_date) so the per-minute and per-station roll-ups that follow
-    need no further large shuffle."""
-    return raw.repartition("wban", "obs_date").groupBy(*raw.columns).agg(F.count("*").alias("_copies"))
+    """Distinct raw weather rows with their copy count. The map-side partial
+    aggregation collapses copies before the shuffle, so even a group of
+    copies holding much of the table moves as a few rows."""
+    return raw.groupBy(*raw.columns).agg(F.count("*").alias("_copies"))
 
 
 def station_reporting_quality(raw: DataFrame) -> DataFrame:

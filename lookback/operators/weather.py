@@ -144,10 +144,14 @@ def hourly_readings(cleaned: DataFrame, key: str = "wban") -> DataFrame:
 
 def hourly_from_raw(raw: DataFrame, key: str = "wban") -> DataFrame:
     """Raw readings (the nine used columns) to one imputed reading per
-    (key, hour). The one shuffle by (key, obs_date) comes first, so the token
-    parsing runs spread over the shuffled partitions rather than inside the
-    scan tasks, at no extra shuffle."""
-    by_day = raw.repartition(key, "obs_date")
+    (key, hour).
+
+    Exact copies are collapsed first by a distinct whose map-side partial
+    aggregation shrinks any group of copies, however large, before it moves;
+    they cannot change the result, since one reading per minute survives. The
+    remaining rows are shuffled once by (key, obs_date), and the token parsing
+    runs spread over those partitions rather than inside the scan tasks."""
+    by_day = raw.dropDuplicates().repartition(key, "obs_date")
     tokens = clean_weather_tokens(by_day)
     return hourly_timestamp(
         first_reading_per_hour(impute_daily_means(dedup_readings(tokens, key), key), key)

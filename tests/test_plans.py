@@ -4,6 +4,7 @@ products, filters and column pruning reaching the scans."""
 from __future__ import annotations
 
 import os
+import re
 
 from lookback.plans.preparation import Preparation
 
@@ -21,11 +22,12 @@ def test_preparation_plan_shape(spark, data_root):
     assert weather_scan and all("remarks" not in line and "station_pressure" not in line for line in weather_scan)
 
 
-def test_weather_needs_one_shuffle(spark, data_root):
+def test_weather_shuffles(spark, data_root):
     prep = Preparation.from_dir(spark, os.path.join(data_root, "sf0.001"))
     text = plan(prep.station_hourly)
-    # One shuffle of the readings, and one sort shared by the three windows;
-    # the other exchanges belong to the small airport-list subplan.
-    assert text.count("Exchange hashpartitioning(wban") == 1
+    # Exact copies collapse in a distinct, then one shuffle by (station, date)
+    # and one sort serve the three windows; the other exchanges belong to the
+    # small airport-list subplan.
+    assert len(re.findall(r"Exchange hashpartitioning\(wban#\d+L, obs_date#\d+", text)) == 1
     assert text.count("Sort [") == 1
-    assert text.count("Window [") == 3
+    assert len(re.findall(r"\bWindow \[", text)) == 3
