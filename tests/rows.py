@@ -6,7 +6,6 @@ tolerance, so sums accumulated in a different order still match."""
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 
 import duckdb
