@@ -36,7 +36,7 @@ FLIGHT_REASONS = (
 FLIGHT_COMPARED_COLUMNS = tuple(c for c in FLIGHT_RECORD_TYPES if c not in FLIGHT_FLAG_COLUMNS)
 
 
-def _row_rule(df: DataFrame) -> Column:
+def row_rule(df: DataFrame) -> Column:
     """The first row-local rule removing a raw flight, or null."""
     el = F.col("crs_elapsed_time")
     c, d = F.col("cancelled"), F.col("diverted")
@@ -79,7 +79,7 @@ def validate_raw_flights(raw: DataFrame, stations: DataFrame) -> DataFrame:
     Repeats are counted per group of equal rows (a hash aggregation with a
     map-side combine) rather than ranked row by row; the first copy of a group
     then meets the lookup and time rules on behalf of the group."""
-    filled = fill_missing_delays(raw).withColumn("_rule", _row_rule(raw))
+    filled = fill_missing_delays(raw).withColumn("_rule", row_rule(raw))
     early = filled.where(F.col("_rule").isNotNull()).select(
         F.col("_rule").alias("reason"), F.lit(1).cast("long").alias("n")
     )
@@ -122,7 +122,7 @@ def flight_reasons(raw: DataFrame, stations: DataFrame) -> DataFrame:
     # Keep the stored delay values for output; compare the filled ones.
     with_stored = positioned.select(*positioned.columns, *[F.col(c).alias(f"_raw_{c}") for c in delays])
     filled = fill_missing_delays(with_stored).withColumns(
-        {"_rule": _row_rule(with_stored), "_group": F.struct(*FLIGHT_COMPARED_COLUMNS)}
+        {"_rule": row_rule(with_stored), "_group": F.struct(*FLIGHT_COMPARED_COLUMNS)}
     )
     candidates = filled.where(F.col("_rule").isNull())
     firsts = candidates.groupBy("_group").agg(F.min("_pos").alias("_first"))

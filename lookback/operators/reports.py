@@ -27,7 +27,7 @@ def _late(delay: str = "delay_min") -> Column:
     return label_expr(delay, LATE_MINUTES) == 1
 
 
-def _contains_any(text: Column, codes: tuple[str, ...]) -> Column:
+def contains_any(text: Column, codes: tuple[str, ...]) -> Column:
     cond = F.lit(False)
     for code in codes:
         cond = cond | text.contains(code)
@@ -58,7 +58,7 @@ def delay_rate_by_sky_condition(joined: DataFrame) -> DataFrame:
     anchor = F.col("wo_00h")
     agg = joined.groupBy(
         anchor["sky"].alias("sky"),
-        _contains_any(anchor["weather_type"], PRECIP_CODES).alias("has_precip_code"),
+        contains_any(anchor["weather_type"], PRECIP_CODES).alias("has_precip_code"),
     ).agg(F.count("*").alias("flights"), F.count_if(_late()).alias("late_flights"))
     return agg.withColumn("late_share", _share("late_flights", "flights"))
 
@@ -151,11 +151,25 @@ def bad_origin_weather(joined: DataFrame) -> Column:
     return F.coalesce(
         (anchor["visibility"] < BAD_VISIBILITY_MILES)
         | anchor["sky"].isin(*BAD_SKY_CODES)
-        | _contains_any(anchor["weather_type"], BAD_WEATHER_CODES),
+        | contains_any(anchor["weather_type"], BAD_WEATHER_CODES),
         F.lit(False),
     )
 
 
+def rule_predictions(joined: DataFrame) -> DataFrame:
+    """Joined flights scored by a fixed rule, for checking the metric
+    operators exactly: low visibility or precipitation codes at the origin's
+    departure hour predict a late arrival."""
+    anchor = F.col("wo_00h")
+    rule = (anchor["visibility"] < BAD_VISIBILITY_MILES) | contains_any(anchor["weather_type"], PRECIP_CODES)
+    return joined.select(
+        "origin_id",
+        "dep_ts",
+        label_expr("delay_min", LATE_MINUTES).alias("label"),
+        F.when(F.coalesce(rule, F.lit(False)), 1.0).otherwise(0.0).alias("prediction"),
+    )
+
+
 def storm_delay_lift(joined: DataFrame) -> DataFrame:
     """Per origin: flights and late flights in bad and in normal origin weather,
     and the ratio of their late shares."""

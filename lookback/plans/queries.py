@@ -380,17 +380,7 @@ def compare_weather_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Joined flights scored by a fixed rule: low visibility or precipitation
-    codes at the origin's departure hour predict a late arrival."""
-    joined = _prep(spark, data_dir).joined
-    anchor = F.col("wo_00h")
-    rule = (anchor["visibility"] < rp.BAD_VISIBILITY_MILES) | rp._contains_any(anchor["weather_type"], rp.PRECIP_CODES)
-    return joined.select(
-        "origin_id",
-        "dep_ts",
-        ft.label_expr("delay_min").alias("label"),
-        F.when(F.coalesce(rule, F.lit(False)), 1.0).otherwise(0.0).alias("prediction"),
-    )
+    return rp.rule_predictions(_prep(spark, data_dir).joined)
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
