@@ -34,12 +34,18 @@ SALT = "_salt"
 SALTS = "_salts"
 
 
+def hot_from_counts(counts: DataFrame, keys: Sequence[str], count_col: str, min_rows: int, limit: int) -> DataFrame:
+    """From per-key row counts, the heaviest ``limit`` keys with at least
+    ``min_rows`` rows, with ``_salts`` = ceil(rows / min_rows)."""
+    hot = counts.where(F.col(count_col) >= min_rows).orderBy(F.col(count_col).desc()).limit(limit)
+    return hot.select(*keys, F.ceil(F.col(count_col) / F.lit(min_rows)).cast("int").alias(SALTS))
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, limit: int) -> DataFrame:
     """The heaviest ``limit`` keys of ``df`` with at least ``min_rows`` rows,
     with ``_salts`` = ceil(rows / min_rows)."""
     counts = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = counts.where(F.col("_rows") >= min_rows).orderBy(F.col("_rows").desc()).limit(limit)
-    return hot.select(*keys, F.ceil(F.col("_rows") / F.lit(min_rows)).cast("int").alias(SALTS))
+    return hot_from_counts(counts, keys, "_rows", min_rows, limit)
 
 
 def salted_join(
@@ -51,18 +57,23 @@ def salted_join(
     max_hot_keys: int = MAX_HOT_KEYS,
     counts_from: DataFrame | None = None,
     salt_cols: Sequence[str] | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``left.join(right, keys, how)`` for a ``right`` with at most one row per
     key, hot keys salted. ``counts_from`` (default ``left``) supplies the key
     counts and must have at least as many rows per key as ``left``;
-    ``salt_cols`` (default all scalar left columns) feed the salt hash.
+    ``salt_cols`` (default all scalar left columns) feed the salt hash;
+    ``hot`` may give the hot keys and their salt counts directly (as
+    ``hot_from_counts`` returns them) when the caller has counted already.
     ``hot_rows=None`` turns salting off. Output columns: the keys, then the
     other left and right columns."""
     keys = list(keys)
     if hot_rows is None:
         return left.join(right, keys, how)
-    source = left if counts_from is None else counts_from
-    hot = F.broadcast(hot_keys(source.select(*keys), keys, hot_rows, max_hot_keys))
+    if hot is None:
+        source = left if counts_from is None else counts_from
+        hot = hot_keys(source.select(*keys), keys, hot_rows, max_hot_keys)
+    hot = F.broadcast(hot)
     if salt_cols is None:
         salt_cols = [f.name for f in left.schema.fields if f.dataType.typeName() not in ("array", "map", "struct")]
     salts = F.coalesce(F.col(SALTS), F.lit(1))

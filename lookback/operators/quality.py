@@ -16,7 +16,7 @@ from lookback.functions.tokens import (
     sky_code,
 )
 from lookback.operators.flights import fill_missing_delays
-from lookback.operators.joins import salted_join
+from lookback.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, hot_from_counts, salted_join
 from lookback.schemas import BLANK_FLIGHT_COLUMN, FLIGHT_FLAG_COLUMNS, FLIGHT_RECORD_TYPES
 
 # Cleaning rules in the order they are applied; every raw row falls under the
@@ -125,10 +125,11 @@ def flight_reasons(raw: DataFrame, stations: DataFrame) -> DataFrame:
         {"_rule": row_rule(with_stored), "_group": F.struct(*FLIGHT_COMPARED_COLUMNS)}
     )
     candidates = filled.where(F.col("_rule").isNull())
-    firsts = candidates.groupBy("_group").agg(F.min("_pos").alias("_first"))
-    ranked = salted_join(candidates, firsts, ["_group"], salt_cols=["_pos"]).withColumn(
-        "_copy", F.col("_pos") != F.col("_first")
-    )
+    groups = candidates.groupBy("_group").agg(F.min("_pos").alias("_first"), F.count("*").alias("_copies"))
+    hot = hot_from_counts(groups, ["_group"], "_copies", HOT_KEY_ROWS, MAX_HOT_KEYS)
+    ranked = salted_join(
+        candidates, groups.drop("_copies"), ["_group"], salt_cols=["_pos"], hot=hot
+    ).withColumn("_copy", F.col("_pos") != F.col("_first"))
     removed = filled.where(F.col("_rule").isNotNull()).withColumn("_copy", F.lit(False))
     tagged = ranked.select(*removed.columns).unionByName(removed.select(*removed.columns))
     looked = _with_lookup(tagged, stations)
