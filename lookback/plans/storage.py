@@ -23,20 +23,17 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set up for local runs if absent."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    """The cluster's shared checkpoint folder; a new local folder where the
+    setting is absent and Spark runs in local mode. The session keeps the
+    choice, so later calls return the same folder."""
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (spark.sparkContext.master or "").startswith("local["):
             raise RuntimeError(
                 f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
             )
-        root = tempfile.mkdtemp(prefix="lookback-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lookback-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 
@@ -55,7 +52,7 @@ def checkpointed(spark: SparkSession, df: DataFrame, name: str = "stage") -> Dat
     the feature vector's category attributes, travels in the Parquet schema."""
     path = run_folder(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_bounded(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
