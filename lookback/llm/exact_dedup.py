@@ -1,26 +1,40 @@
 """Exact de-duplication of documents by content.
 
-Texts are equal when they agree after white space is deleted. Documents are
-grouped by a 128-bit hash of that normalised text together with the text
-itself, so two texts that collide in the hash are still told apart by their
-bytes. Copies collapse before the shuffle: each task sends one row per distinct
-text and length, however many copies it holds.
+Texts are equal when they agree after white space is deleted. One pass over the
+documents keeps the hashes of the normalised texts; rows are grouped by the
+128-bit hash. Where a group has several rows, their texts are compared byte by
+byte: equal texts collapse within each task before they are shuffled, and a
+hash found to stand for two different texts is split by a longer hash.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+from lookback.plans.storage import broadcast_if_bounded, checkpointed
+
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
-def normalised_text(text) -> F.Column:
+def normalised_text(text: F.Column) -> F.Column:
     """``text`` without its ASCII white space; null counts as empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
+    return reduce(lambda t, c: F.replace(t, F.lit(c)), WHITE_SPACE, F.coalesce(text, F.lit("")))
+
 
+def collided_hashes(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``hash`` values in ``rows`` (``doc_id, hash``) that stand for more
+    than one normalised text of ``docs``, found by comparing the texts."""
+    repeated = rows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    suspects, _ = broadcast_if_bounded(rows.join(repeated, "hash", "left_semi").select("doc_id"))
+    texts = docs.join(suspects, "doc_id", "left_semi").select(normalised_text(F.col("text")).alias("body"))
+    distinct = texts.select(F.unhex(F.md5("body")).alias("hash"), "body").distinct()
+    return distinct.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
 
-def duplicate_groups(docs: DataFrame) -> DataFrame:
+
+def duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Of equal texts the longest original stays, then the smallest ``doc_id``.
@@ -28,34 +42,37 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     other columns are ignored. Rows that repeat a ``doc_id`` each count and
     each come back; ``kept`` is true for all rows with the kept id.
     """
-    rows = docs.select(
-        F.col("doc_id"),
-        F.char_length(F.coalesce(F.col("text"), F.lit(""))).alias("length"),
-        normalised_text(F.col("text")).alias("body"),
-    )
-    by_length = (
-        rows.withColumn("hash", F.unhex(F.md5("body")))
-        .groupBy("hash", "body", "length")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-        .select("hash", F.unhex(F.sha2("body", 256)).alias("sha"), "length", "first_id", "copies")
+    body = normalised_text(F.col("text"))
+    rows = checkpointed(
+        spark,
+        docs.select("doc_id", F.char_length("text").alias("length"), body.alias("body")).select(
+            "doc_id",
+            F.coalesce("length", F.lit(0)).alias("length"),
+            F.unhex(F.md5("body")).alias("hash"),
+            F.unhex(F.sha2("body", 256)).alias("sha"),
+        ),
+        "text-hashes",
     )
-    groups = by_length.groupBy("hash", "sha").agg(
-        F.min(F.struct(-F.col("length"), F.col("first_id"))).getField("first_id").alias("keep_id"),
-        F.sum("copies").alias("group_size"),
+    collided = collided_hashes(docs, rows.select("doc_id", "hash")).withColumn("collided", F.lit(True))
+    keyed = rows.join(collided, "hash", "left").withColumn("part", F.when(F.col("collided"), F.col("sha")))
+    groups = (
+        keyed.groupBy("hash", "part")
+        .agg(F.min(F.struct(-F.col("length"), F.col("doc_id"))).alias("first"), F.count("*").alias("group_size"))
+        .select("hash", "part", F.col("first.doc_id").alias("keep_id"), "group_size")
     )
-    members = rows.select(
-        "doc_id", F.unhex(F.md5("body")).alias("hash"), F.unhex(F.sha2("body", 256)).alias("sha")
+    members = keyed.alias("m").join(
+        groups.alias("g"), F.expr("m.hash = g.hash AND m.part <=> g.part")
     )
-    return members.join(groups, ["hash", "sha"]).select(
-        "doc_id",
-        "keep_id",
-        "group_size",
-        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
-        F.lower(F.hex("sha")).alias("text_sha256"),
+    return members.select(
+        "m.doc_id",
+        "g.keep_id",
+        "g.group_size",
+        F.expr("m.doc_id = g.keep_id").alias("kept"),
+        F.lower(F.hex("m.sha")).alias("text_sha256"),
     )
 
 
-def drop_duplicates(docs: DataFrame) -> DataFrame:
+def drop_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents whose text is kept, with their columns unchanged."""
-    kept = duplicate_groups(docs).where("kept").select("doc_id").distinct()
+    kept = duplicate_groups(spark, docs).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi")
