@@ -23,7 +23,7 @@ from lookback.plans.storage import checkpointed
 
 WINDOW_WORDS = 10
 # Characters of text that one segment indexes at least (one longer document may exceed it).
-SEGMENT_CHARS = 16_000_000
+SEGMENT_CHARS = 8_000_000
 # Characters of test items per search pass; a task holds ten hashes per word of them.
 BLOCK_CHARS = 4_000_000
 # Candidate positions examined at a time.

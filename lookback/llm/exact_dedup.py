@@ -53,13 +53,17 @@ def duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
         ),
         "text-hashes",
     )
-    collided = collided_hashes(docs, rows.select("doc_id", "hash")).withColumn("collided", F.lit(True))
+    collided = checkpointed(spark, collided_hashes(docs, rows.select("doc_id", "hash")), "collided-hashes")
+    collided, _ = broadcast_if_bounded(collided.withColumn("collided", F.lit(True)))
     keyed = rows.join(collided, "hash", "left").withColumn("part", F.when(F.col("collided"), F.col("sha")))
     groups = (
         keyed.groupBy("hash", "part")
         .agg(F.min(F.struct(-F.col("length"), F.col("doc_id"))).alias("first"), F.count("*").alias("group_size"))
         .select("hash", "part", F.col("first.doc_id").alias("keep_id"), "group_size")
     )
+    # Stored first, so that both join sides come from a plain shuffle and the
+    # rows of a very large group can be split over several tasks.
+    groups = checkpointed(spark, groups, "text-groups")
     members = keyed.alias("m").join(
         groups.alias("g"), F.expr("m.hash = g.hash AND m.part <=> g.part")
     )

@@ -7,16 +7,25 @@ document or page: ids, counts and digests of what the operator found.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lookback.llm import decontamination, exact_dedup, simhash
+from lookback.llm import bpe, decontamination, exact_dedup, language, simhash, toxicity, webtext
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+# Documents in this one of four groups are never learned from.
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 = 2"
+
+# A document counts as toxic from this score on.
+TOXIC_FROM = 0.3
+
+
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are copies of which, white space aside."""
     return exact_dedup.duplicate_groups(spark, _table(spark, data_dir, "documents"))
@@ -42,3 +51,46 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def byte_pair_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Token count and digests of every document encoded and decoded again.
+
+    ``ranks_path`` defaults to the 50k byte-level vocabulary in ``TOKENIZER_DIR``."""
+    return encoded_and_decoded(_table(spark, data_dir, "documents"), ranks_path)
+
+
+def encoded_and_decoded(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """``byte_pair_tokens`` for the given documents."""
+    ranks = bpe.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the ids is held out."""
+    docs = _table(spark, data_dir, "documents")
+    model = toxicity.train(docs, _table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}"))
+    return toxicity.score(docs, model).select(
+        "doc_id",
+        F.expr(HELD_OUT).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = webtext.extract(spark, _table(spark, data_dir, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of every document; a quarter of the ids is held out."""
+    docs = _table(spark, data_dir, "documents")
+    model = language.train(docs.where(f"NOT {HELD_OUT}"))
+    return language.identify(docs, model).select("doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score")

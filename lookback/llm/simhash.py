@@ -113,6 +113,8 @@ def near_duplicates(
     labelled = nodes.join(components, "node", "left").select(
         "fp", F.coalesce("component", "node").alias("component_id")
     )
+    # Stored first, so that the rows of a very common fingerprint can be split.
+    labelled = checkpointed(spark, labelled, "fingerprint-components")
     return prints.join(labelled, "fp").select("doc_id", "fp", "component_id")
 
 
