@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters of text whose distinct words are encoded together (one longer document may exceed it).
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 2_000_000
 NONE = np.iinfo(np.int32).max
 
 

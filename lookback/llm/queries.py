@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lookback.llm import bpe, decontamination, exact_dedup, language, simhash, toxicity, webtext
+from lookback.llm import bpe, decontamination, exact_dedup, language, personal_data, simhash, toxicity, webtext
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +94,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     model = language.train(docs.where(f"NOT {HELD_OUT}"))
     return language.identify(docs, model).select("doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = personal_data.find(spark, _table(spark, data_dir, "documents"))
+
+    def places(spans: str, kind: str | None = None) -> F.Column:
+        return F.transform(
+            spans,
+            lambda m: F.concat_ws(
+                ":", F.lit(kind) if kind else m["kind"], m["start"].cast("string"), m["stop"].cast("string")
+            ),
+        )
+
+    base = F.concat(*[places(kind, kind) for kind in personal_data.KINDS])
+    others = places("others")
+    return found.select(
+        "doc_id",
+        *[F.size(k).cast("bigint").alias(f"n_{k}") for k in personal_data.KINDS],
+        F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
+        F.array_join(F.concat(base, others), ",").alias("spans"),
+    )

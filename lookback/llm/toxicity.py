@@ -37,7 +37,7 @@ CLASSES = 48
 # A longer word is scored by overlapping pieces of this many characters.
 PIECE = 14
 STEP = 7
-LANDMARKS = 256
+LANDMARKS = 128
 ROUNDS = 5
 HARDEST = 6000
 CHUNK = 1 << 15
@@ -223,7 +223,7 @@ def fit(bags: list[list[str]], toxic: np.ndarray) -> Model:
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 5000) -> Model:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 2500) -> Model:
     """A model from the labelled documents (``labels``: ``doc_id, toxic``; null
     labels are left out). At most ``sample`` documents of each class are used,
     chosen by a hash of their id."""
@@ -240,7 +240,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 5000) -> Model:
             yield pd.DataFrame({"toxic": batch["toxic"].astype("int32"), "words": [" ".join(w) for w in words]})
 
     rows = texts.mapInPandas(bags, "toxic int, words string").toPandas().sort_values(["toxic", "words"])
-    return fit([w.split() for w in rows["words"]], rows["toxic"].to_numpy())
+    shared: dict[str, str] = {}  # one string per distinct word, however many documents hold it
+    bags_of_words = [[shared.setdefault(w, w) for w in words.split()] for words in rows["words"]]
+    return fit(bags_of_words, rows["toxic"].to_numpy())
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
