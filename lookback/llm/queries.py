@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lookback.llm import bpe, decontamination, exact_dedup, language, personal_data, simhash, toxicity, webtext
+from lookback.llm import bpe, decontamination, exact_dedup, language, line_runs, personal_data, repeats, simhash, toxicity, webtext
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -116,3 +116,15 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
         F.array_join(F.concat(base, others), ",").alias("spans"),
     )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when repeated 200-byte strings are removed."""
+    left = repeats.remove_repeats(spark, _table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when later copies of line runs are deleted."""
+    left = line_runs.remove_repeated_runs(spark, _table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_removed", "longest_run", F.sha2("kept", 256).alias("kept_sha256"))

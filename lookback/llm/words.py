@@ -33,6 +33,20 @@ def _factors(count: int) -> tuple[np.ndarray, np.ndarray]:
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
+def byte_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A well-mixed hash of every run of ``size`` bytes in ``data``."""
+    count = len(data) - size + 1
+    if count <= 0:
+        return np.empty(0, np.uint64)
+    up, down = _factors(max(2 * CHUNK, len(data)))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_VALUES[data] * up[: len(data)], out=sums[1:])
+    mixed = (sums[size:] - sums[:count]) * down[:count]
+    mixed ^= mixed >> np.uint64(31)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ (mixed >> np.uint64(29))
+
+
 def word_bytes() -> np.ndarray:
     """Which bytes belong to words: digits, letters and all non-ASCII."""
     table = np.zeros(256, bool)
@@ -50,7 +64,7 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     taken as a difference of running sums and shifted back to offset 0."""
     low = starts[0]
     part = _VALUES[data[low : ends[-1]]]
-    up, down = _factors(max(CHUNK, len(part)))
+    up, down = _factors(max(2 * CHUNK, len(part)))
     sums = np.zeros(len(part) + 1, np.uint64)
     np.cumsum(part * up[: len(part)], out=sums[1:])
     return (sums[ends - low] - sums[starts - low]) * down[starts - low]
