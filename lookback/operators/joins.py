@@ -6,8 +6,8 @@ partition when both join inputs come straight from a shuffle, and here the
 right-hand sides (day buckets, complete days) come out of an aggregation with
 at most one row per key. So hot keys are salted explicitly:
 
-* keys with at least ``hot_rows`` rows (at most the ``max_hot_keys`` heaviest)
-  are found with one partially aggregated count, on the left side or on a
+* keys with at least ``hot_rows`` rows, or a ``max_hot_keys``-th of all rows if
+  that is more, are found with one partially aggregated count, on the left side or on a
   cheaper table whose key counts bound the left side's;
 * each hot key gets ``ceil(rows / hot_rows)`` salts: its left rows spread over
   them by a hash of their content, and its single right-hand row is copied
@@ -27,23 +27,26 @@ from pyspark.sql import functions as F
 
 # A key is hot when it has about a partition's worth of rows.
 HOT_KEY_ROWS = 200_000
-# At most this many keys are salted; their list is broadcast.
-MAX_HOT_KEYS = 1000
+# The list of hot keys is broadcast. In a table so large that more keys than this
+# could reach HOT_KEY_ROWS, a key is hot from this fraction of all rows on.
+MAX_HOT_KEYS = 1_000_000
 
 SALT = "_salt"
 SALTS = "_salts"
 
 
 def hot_from_counts(counts: DataFrame, keys: Sequence[str], count_col: str, min_rows: int, limit: int) -> DataFrame:
-    """From per-key row counts, the heaviest ``limit`` keys with at least
-    ``min_rows`` rows, with ``_salts`` = ceil(rows / min_rows)."""
-    hot = counts.where(F.col(count_col) >= min_rows).orderBy(F.col(count_col).desc()).limit(limit)
-    return hot.select(*keys, F.ceil(F.col(count_col) / F.lit(min_rows)).cast("int").alias(SALTS))
+    """From per-key row counts, every key with at least ``min_rows`` rows and a
+    ``limit``-th of all rows, so no more than ``limit`` keys, with ``_salts`` =
+    ceil(rows / that bound)."""
+    bound = F.greatest(F.lit(min_rows), F.ceil(F.sum(count_col) / limit)).alias("_bound")
+    hot = counts.where(F.col(count_col) >= min_rows).crossJoin(F.broadcast(counts.agg(bound)))
+    hot = hot.where(F.col(count_col) >= F.col("_bound"))
+    return hot.select(*keys, F.ceil(F.col(count_col) / F.col("_bound")).cast("int").alias(SALTS))
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, limit: int) -> DataFrame:
-    """The heaviest ``limit`` keys of ``df`` with at least ``min_rows`` rows,
-    with ``_salts`` = ceil(rows / min_rows)."""
+    """The hot keys of ``df`` and their salt counts; see ``hot_from_counts``."""
     counts = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
     return hot_from_counts(counts, keys, "_rows", min_rows, limit)
 

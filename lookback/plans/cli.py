@@ -27,7 +27,6 @@ from lookback.sources import chunks as ch
 
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 MIN_SHUFFLE_PARTITIONS = 200
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def input_bytes(spark: SparkSession, path: str) -> int:
@@ -38,16 +37,16 @@ def input_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
-def size_shuffles(spark: SparkSession, total_bytes: int) -> None:
+def size_shuffles(spark: SparkSession, total_bytes: int, partition_bytes: int = TARGET_PARTITION_BYTES) -> None:
     """Set shuffle sizing for ``total_bytes`` of input where not set already."""
     conf = spark.sparkContext.getConf()
     if not conf.contains("spark.sql.shuffle.partitions"):
-        wanted = -(-total_bytes // TARGET_PARTITION_BYTES)
+        wanted = -(-total_bytes // partition_bytes)
         spark.conf.set(
-            "spark.sql.shuffle.partitions", str(min(MAX_SHUFFLE_PARTITIONS, max(MIN_SHUFFLE_PARTITIONS, wanted)))
+            "spark.sql.shuffle.partitions", str(max(MIN_SHUFFLE_PARTITIONS, wanted))
         )
     if not conf.contains("spark.sql.adaptive.advisoryPartitionSizeInBytes"):
-        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(TARGET_PARTITION_BYTES))
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(partition_bytes))
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
 
@@ -58,10 +57,12 @@ def _date(text: str) -> dt.date:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="lookback")
+    parser.add_argument("--partition-mb", type=int, default=128, help="size of a shuffle partition")
     sub = parser.add_subparsers(dest="job", required=True)
     p = sub.add_parser("prepare", help="raw tables to the joined table, written in 20 chunks")
     p.add_argument("data_dir")
     p.add_argument("out")
+    p.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="form of the raw tables")
     p.add_argument("--seed", type=int, default=ch.DEFAULT_SEED)
     r = sub.add_parser("refresh", help="rebuild a range of departure dates of the joined table")
     r.add_argument("data_dir")
@@ -79,9 +80,9 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"lookback-{args.job}").getOrCreate()
     source = args.data_dir if args.job in ("prepare", "refresh") else args.chunks_dir
-    size_shuffles(spark, input_bytes(spark, source))
+    size_shuffles(spark, input_bytes(spark, source), args.partition_mb << 20)
     if args.job == "prepare":
-        ch.write_random_chunks(Preparation.from_dir(spark, args.data_dir).joined, args.out, seed=args.seed)
+        ch.write_random_chunks(Preparation.from_dir(spark, args.data_dir, fmt=args.format).joined, args.out, seed=args.seed)
     elif args.job == "refresh":
         refresh_flight_weather(spark, args.data_dir, args.out, args.first, args.last)
     else:

@@ -57,10 +57,12 @@ class Preparation:
         spark: SparkSession,
         data_dir: str,
         broadcast_rows: int = BROADCAST_ROW_LIMIT,
+        fmt: str = "parquet",
         **kwargs,
     ) -> Preparation:
-        """Bind the raw tables of ``data_dir`` and size the station lookup."""
-        flights_raw, weather_raw, stations = read_inputs(spark, data_dir)
+        """Bind the raw tables of ``data_dir`` (``fmt``: parquet or csv) and
+        size the station lookup."""
+        flights_raw, weather_raw, stations = read_inputs(spark, data_dir, fmt)
         return cls.from_tables(flights_raw, weather_raw, stations, broadcast_rows, **kwargs)
 
     @classmethod

@@ -470,5 +470,6 @@ def flight_conversion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion_failures_of(spark, table_path(data_dir, FLIGHT_RECORDS))
 
 
-def stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stations(spark, table_path(data_dir, AIRPORT_STATIONS))
+def read_station_lookup(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Which weather station and UTC offset each airport has."""
+    return read_stations(spark, table_path(data_dir, AIRPORT_STATIONS, fmt), fmt)

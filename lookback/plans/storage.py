@@ -61,3 +61,9 @@ def broadcast_if_bounded(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) ->
     adaptive execution may still split skewed partitions on the other side."""
     small = df.count() <= row_limit
     return (F.broadcast(df) if small else df), small
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether something is stored at ``path``, on whatever file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -30,9 +30,13 @@ WEATHER_READINGS = "weather_readings"
 AIRPORT_STATIONS = "airport_stations"
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of a named table inside a data folder (``<dir>/<name>.parquet``)."""
-    return os.path.join(data_dir, f"{name}.parquet")
+# Raw headers that differ from the column names by more than case and underscores.
+OTHER_HEADERS = {"obsdate": "date", "obstime": "time"}
+
+
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of a named table inside a data folder (``<dir>/<name>.<fmt>``)."""
+    return os.path.join(data_dir, f"{name}.{fmt}")
 
 
 def read_any(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -40,7 +44,9 @@ def read_any(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        return spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
+        # Quotes are doubled inside quoted fields, which may hold line ends.
+        options = {"header": True, "mode": "PERMISSIVE", "multiLine": True, "quote": '"', "escape": '"'}
+        return spark.read.options(**options).csv(path)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
@@ -49,13 +55,22 @@ def _quoted(name: str) -> Column:
 
 
 def _resolve(df: DataFrame, name: str) -> str | None:
-    wanted = name.lower()
-    for c in df.columns:
-        if c.lower() == wanted:
-            return c
+    """The input column called ``name``, whatever its case and underscores."""
+    plain = lambda text: text.lower().replace("_", "")
+    for wanted in (plain(name), OTHER_HEADERS.get(plain(name))):
+        for c in df.columns:
+            if plain(c) == wanted:
+                return c
     return None
 
 
+def _required(df: DataFrame, name: str) -> str:
+    found = _resolve(df, name)
+    if found is None:
+        raise ValueError(f"required column {name!r} is missing; the input has {', '.join(df.columns)}")
+    return found
+
+
 def bind_by_name(
     df: DataFrame,
     types: Mapping[str, T.DataType],
@@ -65,19 +80,17 @@ def bind_by_name(
     """Select declared columns by case-insensitive name, converting each.
 
     ``types`` columns are converted with ``try_cast``; ``text_columns`` are kept
-    as text exactly as stored. Declared columns absent from the input are null.
+    as text exactly as stored. A missing column raises an error that names it,
+    except the blank last column of flight files, which becomes null.
     With ``keep_extra`` the remaining input columns follow, unchanged."""
     out: list[Column] = []
     used: set[str] = set()
     for name, dtype in types.items():
-        src = _resolve(df, name)
-        if src is None:
-            out.append(F.lit(None).cast(dtype).alias(name))
-        else:
-            used.add(src)
-            out.append(_quoted(src).try_cast(dtype).alias(name))
+        src = _required(df, name)
+        used.add(src)
+        out.append(_quoted(src).try_cast(dtype).alias(name))
     for name in text_columns:
-        src = _resolve(df, name)
+        src = _resolve(df, name) if name == BLANK_FLIGHT_COLUMN else _required(df, name)
         if src is None:
             out.append(F.lit(None).cast("string").alias(name))
         else:
@@ -135,10 +148,10 @@ def read_stations(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return bind_by_name(read_any(spark, path, fmt), STATION_TYPES)
 
 
-def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def read_inputs(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three raw inputs of a data folder: flights, weather, stations."""
     return (
-        read_flight_records(spark, table_path(data_dir, FLIGHT_RECORDS)),
-        read_weather_raw(spark, table_path(data_dir, WEATHER_READINGS)),
-        read_stations(spark, table_path(data_dir, AIRPORT_STATIONS)),
+        read_flight_records(spark, table_path(data_dir, FLIGHT_RECORDS, fmt), fmt),
+        read_weather_raw(spark, table_path(data_dir, WEATHER_READINGS, fmt), fmt),
+        read_stations(spark, table_path(data_dir, AIRPORT_STATIONS, fmt), fmt),
     )

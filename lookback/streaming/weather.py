@@ -79,6 +79,10 @@ def hourly_weather(
         finally:
             batch.unpersist()
         rebuilt = _rebuild_days(spark, raw_store, dates, F.broadcast(airports))
+        # A row without an airport per date touched, so that a date that a
+        # correction has emptied is replaced as well.
+        touched = spark.createDataFrame([(d,) for d in dates], f"{HOURLY_PARTITION} int")
+        rebuilt = rebuilt.unionByName(touched, allowMissingColumns=True).hint("rebalance", HOURLY_PARTITION)
         (
             rebuilt.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -92,4 +96,4 @@ def hourly_weather(
 
 def read_hourly(spark: SparkSession, out: str) -> DataFrame:
     """The maintained hourly table."""
-    return spark.read.parquet(os.path.join(out, "hourly")).select(*READING_FIELDS)
+    return spark.read.parquet(os.path.join(out, "hourly")).where("airport_id IS NOT NULL").select(*READING_FIELDS)

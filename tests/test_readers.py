@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from lookback.plans.storage import run_folder
-from lookback.sources.tables import conversion_failures, read_flight_records, table_path
+from lookback.sources.tables import conversion_failures, read_flight_records, read_stations, read_weather_raw, table_path
 from lookback.schemas import FLIGHT_RECORD_TYPES
 
 
@@ -34,3 +36,18 @@ def test_conversion_failures_are_counted(spark):
     raw = spark.createDataFrame([("905", "60.5"), ("9x5", "abc"), (None, "1")], "CRS_DEP_TIME string, crs_elapsed_time string")
     got = {r.column_name: r.failures for r in conversion_failures(raw, FLIGHT_RECORD_TYPES).collect()}
     assert got["crs_dep_time"] == 1 and got["crs_elapsed_time"] == 1 and got["fl_date"] == 0
+
+
+def test_original_headers_are_found_and_missing_columns_named(spark):
+    # Made-up readings; the quoted field holds a comma, quotes and a line end.
+    folder = run_folder(spark, "headers")
+    weather = [(3, 20240201, 53, "5.0", 'a "b", c\nd', "10", "VR", " ", "  T")]
+    names = "WBAN Date Time DryBulbCelsius SkyCondition Visibility WindSpeed WeatherType HourlyPrecip".split()
+    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    spark.createDataFrame(weather, names).write.options(**options).csv(folder)
+    row = read_weather_raw(spark, folder, "csv").first()
+    assert tuple(row) == (3, 20240201, 53, "5.0", 'a "b", c\nd', "10", "VR", " ", "  T")
+    stations = run_folder(spark, "stations")
+    spark.createDataFrame([(1, 2, -5)], "TimeZone2 int, AirportID int, WBAN int").write.option("header", True).csv(stations)
+    with pytest.raises(ValueError, match="time_zone"):
+        read_stations(spark, stations, "csv")
