@@ -10,7 +10,7 @@ Decoding concatenates the tokens' bytes.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -115,6 +115,45 @@ def spans(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return values[np.repeat(shift, sizes) + np.arange(sizes.sum())]
 
 
+class Pieces:
+    """The bytes of every token, to join a text's tokens again."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pieces = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            pieces[rank] = token
+        self.sizes = np.array([len(p) for p in pieces])
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(pieces), np.uint8)
+
+    def join(self, ids: bytes) -> bytes:
+        tokens = np.frombuffer(ids, "<u4")
+        return spans(self.data, self.begins[tokens], self.sizes[tokens]).tobytes()
+
+
+def token_ids(batches: Iterable[pd.DataFrame], merges: Merges, pattern: str) -> Iterator[pd.DataFrame]:
+    """``doc_id, ids`` of batches of ``doc_id, text``, a block at a time."""
+    find = regex.compile(pattern).findall
+
+    def encoded(ids: list, codes: list[np.ndarray], known: dict[str, int]) -> pd.DataFrame:
+        flat, sizes = merges.encode(list(known))
+        begins = np.cumsum(sizes) - sizes
+        return pd.DataFrame({"doc_id": ids, "ids": [spans(flat, begins[c], sizes[c]).tobytes() for c in codes]})
+
+    ids, codes, known, size = [], [], {}, 0
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            words = find(text or "")
+            codes.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int32, len(words)))
+            ids.append(doc_id)
+            size += len(text or "")
+            if size >= BLOCK_CHARS:
+                yield encoded(ids, codes, known)
+                ids, codes, known, size = [], [], {}, 0
+    if ids:
+        yield encoded(ids, codes, known)
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``doc_id, ids`` per document: the token ids of the whole text, as
     little-endian unsigned 32-bit integers.
@@ -124,43 +163,30 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     Special tokens are never produced: their strings are ordinary text."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     merges = Merges(ranks)
-
-    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        find = regex.compile(pattern).findall
-
-        def encoded(ids: list, codes: list[np.ndarray], known: dict[str, int]) -> pd.DataFrame:
-            flat, sizes = merges.encode(list(known))
-            begins = np.cumsum(sizes) - sizes
-            return pd.DataFrame({"doc_id": ids, "ids": [spans(flat, begins[c], sizes[c]).tobytes() for c in codes]})
-
-        ids, codes, known, size = [], [], {}, 0
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = find(text or "")
-                codes.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int32, len(words)))
-                ids.append(doc_id)
-                size += len(text or "")
-                if size >= BLOCK_CHARS:
-                    yield encoded(ids, codes, known)
-                    ids, codes, known, size = [], [], {}, 0
-        if ids:
-            yield encoded(ids, codes, known)
-
-    return docs.select("doc_id", "text").mapInPandas(tokens, f"doc_id {kind}, ids binary")
+    return docs.select("doc_id", "text").mapInPandas(
+        lambda batches: token_ids(batches, merges, pattern), f"doc_id {kind}, ids binary"
+    )
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` with ``decoded``, the bytes that its ``ids`` stand for."""
-    pieces = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        pieces[rank] = token
-    sizes = np.array([len(p) for p in pieces])
-    begins = np.cumsum(sizes) - sizes
-    data = np.frombuffer(b"".join(pieces), np.uint8)
+    pieces = Pieces(ranks)
 
     @F.pandas_udf("binary")
     def concatenated(ids: pd.Series) -> pd.Series:
-        tokens = (np.frombuffer(x, "<u4") for x in ids)
-        return pd.Series([spans(data, begins[t], sizes[t]).tobytes() for t in tokens], dtype=object)
+        return pd.Series([pieces.join(x) for x in ids], dtype=object)
 
     return encoded.withColumn("decoded", concatenated("ids"))
+
+
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``doc_id, ids, decoded``: ``encode`` and then ``decode``, both in the same
+    Python worker, so that a task needs the memory of one worker, not of two."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    merges, pieces = Merges(ranks), Pieces(ranks)
+
+    def both(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in token_ids(batches, merges, pattern):
+            yield block.assign(decoded=[pieces.join(x) for x in block["ids"]])
+
+    return docs.select("doc_id", "text").mapInPandas(both, f"doc_id {kind}, ids binary, decoded binary")

@@ -270,7 +270,7 @@ def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame, size:
     index = checkpointed(
         spark, build_index(docs).withColumn("segment", F.monotonically_increasing_id()), "positional-index"
     )
-    found = spark.createDataFrame([], "segment bigint, row bigint, item_id string, start bigint, stop bigint")
+    found = spark.range(0).selectExpr("id AS segment", "id AS row", "'' AS item_id", "id AS start", "id AS stop")
     for ids, texts in item_blocks(items):
         found = found.union(search(index, ids, texts, size))
     hits = found.groupBy("segment", "row").agg(

@@ -63,7 +63,7 @@ def byte_pair_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None
 def encoded_and_decoded(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """``byte_pair_tokens`` for the given documents."""
     ranks = bpe.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    return bpe.encode_and_decode(docs, ranks).select(
         "doc_id",
         (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -141,11 +141,12 @@ class Model:
     slope: tuple[float, float, float]
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        rows, owner = _pieces(words)
         scores = np.full(len(words), -1.0, np.float32)
-        for start in range(0, len(rows), CHUNK):
-            part = slice(start, start + CHUNK)
-            np.maximum.at(scores, owner[part], similarities(rows[part], self.weights) + self.bias)
+        for first in range(0, len(words), CHUNK):
+            rows, owner = _pieces(words[first : first + CHUNK])
+            for start in range(0, len(rows), CHUNK):
+                part = slice(start, start + CHUNK)
+                np.maximum.at(scores, owner[part] + first, similarities(rows[part], self.weights) + self.bias)
         return scores
 
     def probability(self, highest: np.ndarray, words: np.ndarray) -> np.ndarray:

@@ -89,6 +89,7 @@ def test_tokens_equal_the_tokenizer_library(spark):
     for i, text in enumerate(texts):
         assert np.frombuffer(got[i].ids, "<u4").tolist() == own.encode_ordinary(text or "")
         assert bytes(got[i].decoded) == (text or "").encode()
+    assert by_id(bpe.encode_and_decode(documents(spark, texts), ranks)) == got
 
 
 def test_toxic_words_are_learned_with_gaps():
