@@ -51,6 +51,10 @@ def label_expr(delay: Column | str = "delay_min", threshold: float = DEFAULT_THR
     return F.when(_col(delay) >= threshold, F.lit(1)).otherwise(F.lit(0))
 
 
+# Tells flights with equal features apart; never a feature itself.
+FLIGHT_KEY = "flight_key"
+
+
 def delay_label(df: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """origin_id, dest_id, dep_ts, delay_min and ``label``."""
     return df.select("origin_id", "dest_id", "dep_ts", "delay_min", label_expr("delay_min", threshold).alias("label"))
@@ -109,9 +113,13 @@ def feature_table(
     year: bool = True,
     month: bool = False,
     day: bool = False,
+    keyed: bool = False,
 ) -> DataFrame:
     """The flat feature table described in the module docstring.
 
+    ``keyed`` adds ``flight_key``, a hash of the flight's airports, exact times
+    and delay: flights with equal features still draw apart when sampled.
+
     ``year``, ``month`` and ``day`` switch the calendar parts of both the flight
     times and the readings; hours always stay."""
     slots = kept_slots(origin_range, dest_range)
@@ -150,6 +158,8 @@ def feature_table(
         for s in slots:
             text = F.col(s)["weather_type"]
             cols.append(F.when(text.contains(code), F.lit(1)).otherwise(F.lit(0)).alias(f"{s}_{name}"))
+    if keyed:
+        cols.append(F.xxhash64("origin_id", "dest_id", "dep_ts", "arr_ts", "delay_min").alias(FLIGHT_KEY))
     return joined.select(*cols)
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from lookback.functions.timeparts import floor_hour
 from lookback.operators.features import DEFAULT_THRESHOLD, label_expr
-from lookback.operators.joins import salted_join
 from lookback.operators.sampling import DEFAULT_SEED, bernoulli_sample
 
 LATE_MINUTES = DEFAULT_THRESHOLD
@@ -255,24 +254,27 @@ DROP_REASONS = ("bad_time", "origin_incomplete", "dest_incomplete", "joined")
 def flights_dropped_by_join(flights: DataFrame, complete: DataFrame) -> DataFrame:
     """Cleaned flights per reason they miss the joined table (checked in the
     order bad time, origin day incomplete, destination day incomplete), plus
-    the number joined."""
+    the number joined.
+
+    Flights are first counted per route and pair of dates, so the joins move one
+    row per combination, however many flights a busy airport-day has."""
     origin_ok = complete.select(
         F.col("airport_id").alias("origin_id"), F.col("bucket_date").alias("_dep_date"), F.lit(True).alias("_origin_ok")
     )
     dest_ok = complete.select(
         F.col("airport_id").alias("dest_id"), F.col("bucket_date").alias("_arr_date"), F.lit(True).alias("_dest_ok")
     )
-    keyed = flights.withColumns({"_dep_date": F.to_date("dep_ts"), "_arr_date": F.to_date("arr_ts")})
-    with_origin = salted_join(keyed, origin_ok, ["origin_id", "_dep_date"], "left")
-    checked = salted_join(with_origin, dest_ok, ["dest_id", "_arr_date"], "left", counts_from=keyed)
+    dates = [F.to_date("dep_ts").alias("_dep_date"), F.to_date("arr_ts").alias("_arr_date")]
+    routes = flights.groupBy("origin_id", "dest_id", *dates).agg(F.count("*").alias("_flights"))
+    checked = routes.join(origin_ok, ["origin_id", "_dep_date"], "left").join(dest_ok, ["dest_id", "_arr_date"], "left")
     reason = (
-        F.when(F.col("dep_ts").isNull(), F.lit("bad_time"))
+        F.when(F.col("_dep_date").isNull(), F.lit("bad_time"))
         .when(F.col("_origin_ok").isNull(), F.lit("origin_incomplete"))
         .when(F.col("_dest_ok").isNull(), F.lit("dest_incomplete"))
         .otherwise(F.lit("joined"))
     )
-    counts = checked.select(reason.alias("_reason")).agg(
-        *[F.count_if(F.col("_reason") == r).alias(r) for r in DROP_REASONS]
+    counts = checked.select(reason.alias("_reason"), "_flights").agg(
+        *[F.coalesce(F.sum(F.when(F.col("_reason") == r, F.col("_flights"))), F.lit(0)).alias(r) for r in DROP_REASONS]
     )
     stack = ", ".join(f"'{r}', `{r}`" for r in DROP_REASONS)
     return counts.selectExpr(f"stack({len(DROP_REASONS)}, {stack}) AS (reason, rows)")

@@ -29,17 +29,22 @@ def class_counts(df: DataFrame, label: str = "label") -> DataFrame:
     )
 
 
-def _draw_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list:
-    return [F.col(c) for c in df.columns if c not in exclude]
+def _draw_columns(df: DataFrame, key: str | None = None) -> list:
+    return [F.col(c) for c in ([key] if key else df.columns)]
 
 
 def balance_classes(
-    df: DataFrame, label: str = "label", seed: int = DEFAULT_SEED, counts: dict | None = None
+    df: DataFrame,
+    label: str = "label",
+    seed: int = DEFAULT_SEED,
+    counts: dict | None = None,
+    key: str | None = None,
 ) -> DataFrame:
     """Keep every row of the smaller class and each row of the larger class with
     probability smaller/larger. Equal counts keep everything; empty stays empty.
 
-    ``counts`` (label -> rows) may be passed to skip the counting job."""
+    ``counts`` (label -> rows) may be passed to skip the counting job. ``key``
+    names a column that tells equal rows apart; without it they draw alike."""
     if counts is None:
         counts = {r[label]: r["rows"] for r in class_counts(df, label).collect()}
     if len(counts) < 2:
@@ -48,15 +53,16 @@ def balance_classes(
     ratio = min(counts.values()) / counts[majority]
     if ratio >= 1.0:
         return df
-    draw = uniform_draw(seed, "balance", *_draw_columns(df))
+    draw = uniform_draw(seed, "balance", *_draw_columns(df, key))
     return df.where((F.col(label) != F.lit(majority)) | (draw < F.lit(ratio)))
 
 
 def train_test_split(
-    df: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = DEFAULT_SEED
+    df: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = DEFAULT_SEED, key: str | None = None
 ) -> DataFrame:
-    """Add ``split`` = test with probability ``test_fraction``, else train."""
-    draw = uniform_draw(seed, "split", *_draw_columns(df))
+    """Add ``split`` = test with probability ``test_fraction``, else train.
+    ``key`` names a column that tells equal rows apart, as in ``balance_classes``."""
+    draw = uniform_draw(seed, "split", *_draw_columns(df, key))
     return df.withColumn("split", F.when(draw < F.lit(test_fraction), F.lit("test")).otherwise(F.lit("train")))
 
 

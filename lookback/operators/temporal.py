@@ -12,9 +12,8 @@ interval join, so the plan turns it into equi-joins on day buckets:
 * flights join the buckets on (airport, date of the anchor time) and cut their
   12 readings out of the list with a higher-order ``filter``.
 
-The bucket table is hash-partitioned by (airport, bucket date) by its own
-aggregation, which is exactly the join key, so both joins reuse that exchange
-and only the flights move. The lists are bounded (36 per bucket). A hub's
+Both joins shuffle flights and buckets on (airport, date) and a salt. The lists
+are bounded (36 per bucket). A hub's
 flights spread over its days; should one airport-day still hold a large share
 of all flights, ``operators.joins.salted_join`` spreads it by copying
 its single bucket row into salts instead of sending all its flights to one

@@ -345,8 +345,9 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, encoded = enc.encode_features(_stored_features(spark, data_dir))
-    return enc.features_as_array(sp.balance_classes(encoded))
+    table = checkpointed(spark, ft.feature_table(_prep(spark, data_dir).joined, keyed=True))
+    _, encoded = enc.encode_features(table, keep=(ft.FLIGHT_KEY,))
+    return enc.features_as_array(sp.balance_classes(encoded, key=ft.FLIGHT_KEY))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,12 @@ def test_split_is_complete_disjoint_and_reproducible(spark):
     assert a.exceptAll(other_seed).count() > 0
 
 
+def test_equal_rows_with_a_key_draw_apart(spark):
+    df = spark.range(10_000).selectExpr("id AS key", "1 AS feature", "CAST(id % 5 = 0 AS int) AS label")
+    assert within_sd(sp.train_test_split(df, 0.3, key="key").where("split = 'test'").count(), 10_000, 0.3)
+    assert within_sd(sp.balance_classes(df, key="key").where("label = 0").count(), 8000, 0.25)
+
+
 def test_chunks_are_even_and_independent_of_partitioning(spark):
     df = spark.range(20000).withColumn("v", F.col("id") * 3)
     a = ch.assign_random_chunks(df)
