@@ -130,18 +130,6 @@ def hourly_timestamp(df: DataFrame) -> DataFrame:
     return stamped.where(F.col("obs_ts").isNotNull())
 
 
-def hourly_readings(cleaned: DataFrame, key: str = "wban") -> DataFrame:
-    """Cleaned readings to one imputed reading per (key, hour).
-
-    The input is hash-partitioned once by (key, obs_date). Every later step is
-    keyed by a superset of those columns, so the three windows need no further
-    shuffle, and their sort orders nest so a single sort serves all of them."""
-    by_day = cleaned.repartition(key, "obs_date")
-    return hourly_timestamp(
-        first_reading_per_hour(impute_daily_means(dedup_readings(by_day, key), key), key)
-    )
-
-
 def hourly_from_raw(raw: DataFrame, key: str = "wban") -> DataFrame:
     """Raw readings (the nine used columns) to one imputed reading per
     (key, hour).

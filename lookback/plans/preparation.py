@@ -152,19 +152,3 @@ class Preparation:
     def joined(self) -> DataFrame:
         """The 29-column flight-weather table."""
         return tp.widen_hour_slots(self.with_destination, self.hours)
-
-
-def build_flight_table(prep: Preparation) -> DataFrame:
-    return prep.flights
-
-
-def build_airport_list(prep: Preparation) -> DataFrame:
-    return prep.airports
-
-
-def build_weather_table(prep: Preparation) -> DataFrame:
-    return prep.weather
-
-
-def build_flight_weather(prep: Preparation) -> DataFrame:
-    return prep.joined
