@@ -52,10 +52,10 @@ def files_of(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
     for low in range(0, len(data) - length + 1, CHUNK):
         part = data[low : low + CHUNK + length - 1]
         hashes = byte_hashes(part, GRAM) & np.uint64(0x7FFFFFFFFFFFFF00)
-        place = (np.arange(len(hashes)) % 256).astype(np.uint64)
+        place = np.arange(len(hashes)).astype(np.uint8).astype(np.uint64)
         lowest = _window_min(hashes | place, length - GRAM + 1)
-        highest = _window_min(hashes | (np.uint64(255) - place), length - GRAM + 1)
-        twice = (lowest & np.uint64(255)) != np.uint64(255) - (highest & np.uint64(255))
+        highest = _window_min(hashes | (place ^ np.uint64(255)), length - GRAM + 1)
+        twice = ((lowest ^ highest) & np.uint64(255)) != np.uint64(255)
         file = lowest >> np.uint64(8)
         cuts = np.flatnonzero(np.concatenate(([True], file[1:] != file[:-1])))
         sizes = np.diff(np.append(cuts, len(file)))
@@ -69,21 +69,24 @@ def files_of(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def suffix_order(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Positions of ``text`` in the order of their suffixes, each suffix ending
-    with its piece [start, end). A piece's last element must be 0 and no other."""
+def suffix_order(text: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The ``wanted`` positions of ``text``, and few others, in the order of their
+    suffixes, each suffix ending with its piece. A piece's last element must be
+    0 and no other; ``ends`` are the positions after these."""
     count = len(text)
     # A suffix is smaller than its successor if the next different byte is larger.
-    change = np.flatnonzero(text[:-1] != text[1:])
-    after = np.searchsorted(change, np.arange(count - 1))
-    rises = np.zeros(count, bool)
-    inside = after < len(change)
-    where = change[np.minimum(after, len(change) - 1)] if len(change) else after
-    rises[:-1] = inside & (text[np.minimum(where + 1, count - 1)] > text[np.minimum(where, count - 1)])
+    change = np.full(count, count - 1)
+    change[:-1][text[:-1] != text[1:]] = np.flatnonzero(text[:-1] != text[1:])
+    change = np.minimum.accumulate(change[::-1])[::-1]
+    rises = text[np.minimum(change + 1, count - 1)] > text[change]
+    # The order of all others follows from the next of these, so only those that a
+    # wanted position leads to are needed.
+    known = np.flatnonzero(rises | (text == 0))
+    known = known[np.diff(np.cumsum(wanted)[known], prepend=0) > 0]
     ending = text == 0
-    small = np.flatnonzero(rises & ~ending)
+    small = known[~ending[known]]
     data = (text - (text > 0)).astype(np.uint8).tobytes()
-    stop = ends[np.searchsorted(starts, small, "right") - 1] - 1
+    stop = ends[np.searchsorted(ends, small, "right")] - 1
     slices = [data[i:j] for i, j in zip(small.tolist(), stop.tolist())]
     small = small[sorted(range(len(small)), key=slices.__getitem__)]
     bounds = np.searchsorted(text[small], np.arange(258))
@@ -93,20 +96,20 @@ def suffix_order(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
         """Files the larger predecessors of sorted suffixes under their byte."""
         before = sorted_part[sorted_part > 0] - 1
         before = before[~rises[before] & ~ending[before]]
-        before = before[np.argsort(text[before], kind="stable")]
-        first = text[before]
-        cuts = np.flatnonzero(np.diff(first, prepend=-1))
-        for part in np.split(before, cuts[1:]) if len(before) else ():
-            waiting[text[part[0]]].append(part)
-
-    order = [np.flatnonzero(ending)]
+        if len(before):
+            before = before[np.argsort(text[before], kind="stable")]
+            first = text[before]
+            cuts = [0, *(np.flatnonzero(first[1:] != first[:-1]) + 1).tolist(), len(before)]
+            for low, high in zip(cuts, cuts[1:]):
+                waiting[first[low]].append(before[low:high])
+
+    order = [known[ending[known]]]
     scan(order[0])
     for byte in range(1, 257):
-        done = 0
-        while done < len(waiting[byte]):
-            order.append(waiting[byte][done])
-            scan(waiting[byte][done])
-            done += 1
+        while waiting[byte]:
+            order.append(np.concatenate(waiting[byte]))
+            waiting[byte] = []
+            scan(order[-1])
         order.append(small[bounds[byte] : bounds[byte + 1]])
         scan(order[-1])
     return np.concatenate(order)
@@ -127,7 +130,7 @@ def repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
     counts = np.maximum(0, sizes - length)
     at = np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
     is_start[at] = True
-    order = suffix_order(text, starts, ends)
+    order = suffix_order(text, ends, is_start)
     order = order[is_start[order]]
     repeated = np.zeros(len(text), bool)
     windows = np.lib.stride_tricks.sliding_window_view(data, length) if len(data) >= length else data
