@@ -204,7 +204,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
     """``doc_id, text_hash, spans`` of documents with repeats: arrays of byte
     bounds (start, stop, start, ...), which may overlap."""
     pieces = checkpointed(spark, _filed(docs, length, _filter(_filed(docs, length, None))), "filed-pieces")
-    digest = F.md5("piece").alias("digest")
+    digest = F.unhex(F.md5("piece")).alias("digest")
     # Equal pieces are sorted once, however often they occur.
     distinct = pieces.groupBy("file", "piece").agg(F.count("*").alias("n"))
 
@@ -245,7 +245,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
         distinct.select("file", "piece", "n", digest)
         .repartition("file")
         .sortWithinPartitions("file")
-        .mapInPandas(sorted_blocks, "file bigint, digest string, spans array<bigint>"),
+        .mapInPandas(sorted_blocks, "file bigint, digest binary, spans array<bigint>"),
         "repeated-pieces",
     )
     shifted = F.transform("spans", lambda x: x + F.col("first"))
