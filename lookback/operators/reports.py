@@ -278,3 +278,46 @@ def flights_dropped_by_join(flights: DataFrame, complete: DataFrame) -> DataFram
     )
     stack = ", ".join(f"'{r}', `{r}`" for r in DROP_REASONS)
     return counts.selectExpr(f"stack({len(DROP_REASONS)}, {stack}) AS (reason, rows)")
+
+
+def fill_weather_gaps(weather: DataFrame) -> DataFrame:
+    """Every whole hour from an airport's first to its last reading. A missing
+    hour repeats the latest earlier reading, nulls included; ``age_hours`` tells
+    how old it is (0 for a reading of that hour)."""
+    in_order = Window.partitionBy("airport_id").orderBy("obs_ts")
+    until_next = F.timestamp_diff("HOUR", F.col("obs_ts"), F.lead("obs_ts").over(in_order))
+    ages = F.sequence(F.lit(0), F.coalesce(until_next - 1, F.lit(0)).cast("int"))
+    measures = [c for c in weather.columns if c not in ("airport_id", "obs_ts")]
+    hours = weather.select("airport_id", "obs_ts", *measures, ages.alias("_ages")).withColumn("age_hours", F.explode("_ages"))
+    return hours.select(
+        "airport_id", F.timestamp_add("HOUR", F.col("age_hours"), F.col("obs_ts")).alias("obs_ts"), *measures, "age_hours"
+    )
+
+
+def weather_disruption_spells(weather: DataFrame, scheduled: DataFrame) -> DataFrame:
+    """Runs of consecutive hours with low visibility or precipitation codes at an
+    airport, with the flights due to leave in them and how many were cancelled,
+    diverted or late.
+
+    ``scheduled`` has every distinct flight with ``dep_ts``. Flights are counted
+    per airport and hour first, so a busy hour joins as one row."""
+    bad = (F.col("visibility") < BAD_VISIBILITY_MILES) | contains_any(F.col("weather_type"), PRECIP_CODES)
+    # Within a run, the hour less its number among the bad hours stays the same.
+    place = F.row_number().over(Window.partitionBy("airport_id").orderBy("obs_ts"))
+    hours = weather.where(bad).select("airport_id", "obs_ts", F.timestamp_add("HOUR", -place, F.col("obs_ts")).alias("_run"))
+    late = _late("arr_delay_new") & ~F.isnan("arr_delay_new")
+    counts = scheduled.groupBy(
+        F.col("origin_airport_id").cast("long").alias("airport_id"), floor_hour("dep_ts").alias("obs_ts")
+    ).agg(
+        F.count("*").alias("scheduled"),
+        F.count_if(F.col("cancelled") == 1).alias("cancelled"),
+        F.count_if(F.col("diverted") == 1).alias("diverted"),
+        F.count_if(late).alias("late"),
+    )
+    totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("scheduled", "cancelled", "diverted", "late")]
+    return (
+        hours.join(counts, ["airport_id", "obs_ts"], "left")
+        .groupBy("airport_id", "_run")
+        .agg(F.min("obs_ts").alias("start_ts"), F.max("obs_ts").alias("end_ts"), F.count("*").alias("hours"), *totals)
+        .drop("_run")
+    )

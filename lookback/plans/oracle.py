@@ -553,6 +553,50 @@ FROM (SELECT column_name, value, count(*) AS rows FROM (
 )
 
 
+FILLED_WEATHER = f"""
+WITH weather AS ({HOURLY_WEATHER}),
+spans AS (SELECT airport_id, min(obs_ts) AS low, max(obs_ts) AS high FROM weather GROUP BY airport_id),
+hours AS (SELECT airport_id, unnest(generate_series(low, high, INTERVAL 1 HOUR)) AS hour_ts FROM spans)
+SELECT h.airport_id, h.hour_ts AS obs_ts, w.* EXCLUDE (airport_id, obs_ts),
+       CAST(date_diff('hour', w.obs_ts, h.hour_ts) AS INTEGER) AS age_hours
+FROM hours h ASOF JOIN weather w ON h.airport_id = w.airport_id AND h.hour_ts >= w.obs_ts
+"""
+
+BAD_WEATHER_SPELLS = f"""
+WITH weather AS ({HOURLY_WEATHER}),
+bad AS (
+    SELECT airport_id, obs_ts FROM weather
+    WHERE visibility < 3 OR regexp_matches(weather_type, 'RA|SN|FZ')
+),
+marked AS (
+    SELECT *, coalesce(obs_ts - lag(obs_ts) OVER w > INTERVAL 1 HOUR, true) AS opens
+    FROM bad WINDOW w AS (PARTITION BY airport_id ORDER BY obs_ts)
+),
+numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY airport_id ORDER BY obs_ts) AS spell FROM marked),
+spells AS (
+    SELECT airport_id, min(obs_ts) AS start_ts, max(obs_ts) AS end_ts, count(*) AS hours
+    FROM numbered GROUP BY airport_id, spell
+),
+flights AS (
+    SELECT DISTINCT * EXCLUDE (_c12) REPLACE (
+        CASE WHEN isnan(arr_delay_new) THEN 0 ELSE coalesce(arr_delay_new, 0) END AS arr_delay_new,
+        CASE WHEN isnan(weather_delay) THEN 0 ELSE coalesce(weather_delay, 0) END AS weather_delay,
+        CASE WHEN isnan(nas_delay) THEN 0 ELSE coalesce(nas_delay, 0) END AS nas_delay
+    ) FROM flight_records
+),
+timed AS (
+    SELECT *, CAST(fl_date AS TIMESTAMP) + to_minutes(CAST(crs_dep_time // 100 * 60 + crs_dep_time % 100 AS BIGINT)) AS dep_ts
+    FROM flights WHERE crs_dep_time // 100 < 24 AND crs_dep_time % 100 < 60
+)
+SELECT s.airport_id, s.start_ts, s.end_ts, s.hours, count(f.dep_ts) AS scheduled,
+       count(*) FILTER (f.cancelled = 1) AS cancelled, count(*) FILTER (f.diverted = 1) AS diverted,
+       count(*) FILTER (f.arr_delay_new >= 15) AS late
+FROM spells s LEFT JOIN timed f
+  ON f.origin_airport_id = s.airport_id AND f.dep_ts >= s.start_ts AND f.dep_ts < s.end_ts + INTERVAL 1 HOUR
+GROUP BY ALL
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to the DuckDB SQL stating its result."""
     return {
@@ -590,6 +634,8 @@ def oracle_queries() -> dict[str, str]:
         "flight_weather_long": FLIGHT_WEATHER_LONG,
         "origin_late_visibility": ORIGIN_LATE_VISIBILITY,
         "weather_coverage_gaps": COVERAGE_GAPS,
+        "fill_weather_gaps": FILLED_WEATHER,
+        "weather_disruption_spells": BAD_WEATHER_SPELLS,
         "flights_dropped_by_join": JOIN_DROP_REASONS,
         "refresh_flight_weather_by_date": FLIGHT_WEATHER_BY_DATE,
         "delay_label": DELAY_LABELS,

@@ -28,7 +28,7 @@ from lookback.plans import prediction as pr
 from lookback.plans.preparation import Preparation
 from lookback.plans.refresh import refresh_flight_weather
 from lookback.plans.storage import checkpointed, run_folder
-from lookback.schemas import FLIGHT_RECORD_TYPES
+from lookback.schemas import BLANK_FLIGHT_COLUMN, FLIGHT_RECORD_TYPES
 from lookback.sources import chunks as ch
 from lookback.sources.tables import flight_conversion_failures as conversion_failures_of
 from lookback.sources.tables import read_weather_raw as read_weather_columns
@@ -250,6 +250,16 @@ def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.weather_coverage_gaps(prep.airports, prep.weather, tp.complete_days(prep.buckets))
 
 
+def fill_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.fill_weather_gaps(_prep(spark, data_dir).weather)
+
+
+def weather_disruption_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    prep = _prep(spark, data_dir)
+    scheduled = fl.dedup_flights(fl.fill_missing_delays(prep.flights_raw).drop(BLANK_FLIGHT_COLUMN))
+    return rp.weather_disruption_spells(prep.weather, fl.departure_timestamp(scheduled))
+
+
 def flights_dropped_by_join(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = _prep(spark, data_dir)
     return rp.flights_dropped_by_join(prep.flights, tp.complete_days(prep.buckets))
