@@ -61,11 +61,11 @@ def hourly_weather(
 ) -> StreamingQuery:
     """Maintain the hourly table at ``out``/hourly from a stream of raw readings.
 
-    ``airports`` is the static airport list; it is small (one row per airport)
-    and is broadcast into each batch."""
+    ``airports`` is the static airport list, used as given: the caller knows its
+    size and decides whether to broadcast it."""
     raw_store = os.path.join(out, "raw")
     hourly_out = os.path.join(out, "hourly")
-    used = wx.filter_used_stations(stream.select(*wx.WEATHER_USED_COLUMNS), F.broadcast(airports))
+    used = wx.filter_used_stations(stream.select(*wx.WEATHER_USED_COLUMNS), airports)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -78,7 +78,7 @@ def hourly_weather(
             write_batch(batch, raw_store, batch_id, partition_by=("obs_date",))
         finally:
             batch.unpersist()
-        rebuilt = _rebuild_days(spark, raw_store, dates, F.broadcast(airports))
+        rebuilt = _rebuild_days(spark, raw_store, dates, airports)
         # A row without an airport per date touched, so that a date that a
         # correction has emptied is replaced as well.
         touched = spark.createDataFrame([(d,) for d in dates], f"{HOURLY_PARTITION} int")
