@@ -63,7 +63,10 @@ def files_of(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
         pieces = -(-sizes // MOST_STARTS)
         at = np.repeat(cuts, pieces) + MOST_STARTS * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
         counts = np.diff(np.append(at, len(file)))
-        found.append((file[at].astype(np.int64), at + low, counts, np.logical_or.reduceat(twice, at)))
+        # A run of more starts than one substring can serve holds it again, even if
+        # no single string does. This goes by the whole run, not by its pieces.
+        recurs = np.logical_or.reduceat(twice, at) | np.repeat(sizes > length - GRAM + 1, pieces)
+        found.append((file[at].astype(np.int64), at + low, counts, recurs))
     if not found:
         return tuple(np.empty(0, np.int64) for _ in range(4))
     return tuple(np.concatenate(x) for x in zip(*found))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lookback.llm.repeats import repeated_starts
+from lookback.llm.repeats import remove_repeats, repeated_starts
 
 LENGTH = 4
 letters = st.sampled_from([b"a", b"b", b"\x00", b"\xff"])
@@ -21,3 +23,11 @@ def test_repeated_starts_match_counts(texts):
     counts = Counter(s for found in strings for s in found)
     got = [marks.tolist() for marks in repeated_starts(texts, LENGTH)]
     assert got == [[counts[s] > 1 for s in found] for found in strings]
+
+
+@pytest.mark.parametrize("unit", [168, 169, 170])
+@pytest.mark.parametrize("copies", [3, 4])
+def test_repeats_of_one_unit_are_found(spark, unit, copies):
+    line = "".join(np.random.default_rng(unit).choice(list("abcdefghij"), unit - 1)) + "\n"
+    docs = spark.createDataFrame([(1, line * copies)], "doc_id bigint, text string")
+    assert bytes(remove_repeats(spark, docs).first().kept) == b""
