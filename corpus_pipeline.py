@@ -19,9 +19,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     all labelled documents of the data folder, whichever ones are given."""
     known = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(f"NOT {queries.HELD_OUT}")
-    scores = toxicity.score(docs, toxicity.train(known, labels))
-    clean = scores.where(scores["score"] < queries.TOXIC_FROM).select("doc_id").distinct()
-    return docs.join(clean, "doc_id", "left_semi").select(docs.columns)
+    return toxicity.keep_below(docs, toxicity.train(known, labels), queries.TOXIC_FROM)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

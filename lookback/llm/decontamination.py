@@ -290,6 +290,9 @@ def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame, size:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """The documents without any test phrase, with their columns unchanged."""
-    clean = contamination(spark, docs, items, size).where("n_hit = 0").select("doc_id").distinct()
-    return docs.join(clean, "doc_id", "left_semi")
+    """The documents without any test phrase, with their columns unchanged. Each
+    row is judged on its own text, whether its id is null, repeated or neither."""
+    key = F.xxhash64("doc_id", "text")
+    found = contamination(spark, docs.select(key.alias("doc_id"), "text"), items, size).where("n_hit > 0")
+    hit = found.select(F.col("doc_id").alias("row_key")).distinct()
+    return docs.withColumn("row_key", key).join(hit, "row_key", "left_anti").select(docs.columns)

@@ -18,12 +18,13 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookback.llm.components import smallest_reachable
+from lookback.llm.row_keys import keep_one_row_each, row_key, smallest_id
 from lookback.plans.storage import checkpointed
 
 HASH_SEED = 42
@@ -53,15 +54,17 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, fp`` (the fingerprint as a signed 64-bit integer)."""
+    """``doc_id, row_key, fp`` (the fingerprint as a signed 64-bit integer)."""
 
-    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprint(t, shingle_words) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fp": np.array(prints, np.uint64).view(np.int64)})
+            prints = [fingerprint(t.as_py(), shingle_words) for t in batch.column("text")]
+            columns = [batch.column("doc_id"), batch.column("row_key"), pa.array(np.array(prints, np.uint64).view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_key", "fp"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(each, f"doc_id {kind}, fp bigint")
+    keyed = docs.select("doc_id", row_key().alias("row_key"), "text")
+    return keyed.mapInArrow(each, f"doc_id {kind}, row_key binary, fp bigint")
 
 
 def block_masks(max_distance: int, extra_blocks: int = 4) -> list[int]:
@@ -97,29 +100,39 @@ def linked_pairs(nodes: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def _prints_and_firsts(
+    spark: SparkSession, docs: DataFrame, shingle_words: int, max_distance: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``fingerprints`` of all rows, and for each ``fp`` the ``first`` row of
+    its component: the one with the smallest ``doc_id``."""
+    prints = checkpointed(spark, fingerprints(docs, shingle_words), "fingerprints")
+    nodes = prints.groupBy("fp").agg(smallest_id().alias("own")).withColumn("node", F.col("fp"))
+    nodes = checkpointed(spark, nodes, "fingerprint-nodes")
+    components = smallest_reachable(spark, linked_pairs(nodes.select("node", "fp"), max_distance))
+    # Fingerprints without links are their own component.
+    linked = nodes.join(components, "node")
+    firsts = linked.groupBy("component").agg(F.min("own").alias("first"))
+    linked = linked.join(firsts, "component").select("fp", "first")
+    labelled = nodes.join(linked, "fp", "left").select("fp", F.coalesce("first", "own").alias("first"))
+    # Stored first, so that the rows of a very common fingerprint can be split.
+    return prints, checkpointed(spark, labelled, "fingerprint-components")
+
+
 def near_duplicates(
     spark: SparkSession, docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """``doc_id, fp, component_id`` per document; the component is the smallest
     ``doc_id`` reachable over links, the document itself included.
 
-    Null and empty texts have fingerprint 0 and link like any other. An empty
-    table gives an empty result; other columns are ignored; rows that repeat a
-    ``doc_id`` each come back."""
-    prints = checkpointed(spark, fingerprints(docs, shingle_words), "fingerprints")
-    nodes = checkpointed(spark, prints.groupBy("fp").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
-    links = linked_pairs(nodes, max_distance)
-    components = smallest_reachable(spark, links)
-    labelled = nodes.join(components, "node", "left").select(
-        "fp", F.coalesce("component", "node").alias("component_id")
-    )
-    # Stored first, so that the rows of a very common fingerprint can be split.
-    labelled = checkpointed(spark, labelled, "fingerprint-components")
-    return prints.join(labelled, "fp").select("doc_id", "fp", "component_id")
+    Null and empty texts have fingerprint 0 and link like any other. Null ids
+    come last. An empty table gives an empty result; other columns are ignored;
+    rows that repeat a ``doc_id`` each come back."""
+    prints, firsts = _prints_and_firsts(spark, docs, shingle_words, max_distance)
+    return prints.join(firsts, "fp").select("doc_id", "fp", F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The documents that are the first of their component, columns unchanged."""
-    groups = near_duplicates(spark, docs, shingle_words, max_distance)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    prints, firsts = _prints_and_firsts(spark, docs, shingle_words, max_distance)
+    chosen = firsts.select(F.col("first.row_key").alias("row_key")).distinct()
+    return keep_one_row_each(spark, docs, prints, chosen)

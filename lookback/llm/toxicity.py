@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -246,6 +247,18 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 2500) -> Model:
     return fit(bags_of_words, rows["toxic"].to_numpy())
 
 
+def _probabilities(model: Model, texts: Iterable[str | None]) -> np.ndarray:
+    """The score of each text; every distinct word is looked up once."""
+    known: dict[str, int] = {}
+    codes = []
+    for text in texts:
+        words = words_of(text)
+        codes.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int64, len(words)))
+    scores = model.word_scores(list(known))
+    highest = np.array([scores[c].max(initial=-1) for c in codes])
+    return model.probability(highest, np.array([len(c) for c in codes]))
+
+
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id, score`` (0 to 1) for every document, from its whole text.
 
@@ -256,14 +269,16 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def scored(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            known: dict[str, int] = {}
-            codes = []
-            for text in batch["text"]:
-                words = words_of(text)
-                codes.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int64, len(words)))
-            scores = model.word_scores(list(known))
-            highest = np.array([scores[c].max(initial=-1) for c in codes])
-            p = model.probability(highest, np.array([len(c) for c in codes]))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": p})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": _probabilities(model, batch["text"])})
 
     return docs.select("doc_id", "text").mapInPandas(scored, f"doc_id {kind}, score double")
+
+
+def keep_below(docs: DataFrame, model: Model, limit: float) -> DataFrame:
+    """The documents that score below ``limit``, with their columns unchanged."""
+
+    def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_probabilities(model, (t.as_py() for t in batch.column("text"))) < limit))
+
+    return docs.mapInArrow(clean, docs.schema)
