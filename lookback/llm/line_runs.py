@@ -6,6 +6,8 @@ Runs of equal rank are an interval of the suffix array whose common prefix has
 at least that many lines. A run that occurs once cannot be part of a longer
 repeat, so each round only keeps the repeated ones; the rounds end when none is
 left. Of equal runs the first stays, by document id and line; later copies go.
+A single line counts as a run if it is too long to recur by chance. Blank lines
+are passed over: they neither end a run nor make two runs differ.
 
 Ranks are hashes instead of places in a global order: intervals only need
 equality, and no task ever has to sort the whole corpus.
@@ -18,65 +20,74 @@ from pyspark.sql import functions as F
 
 from lookback.plans.storage import checkpointed
 
-# Shorter runs are kept: single lines recur by chance.
-SHORTEST_RUN = 2
+# Single lines with fewer bytes of letters and digits recur by chance and are kept.
+LONG_LINE = 50
+
+
+def _filled(line: F.Column) -> F.Column:
+    """Whether a line holds more than white space."""
+    return F.btrim(line, F.lit(" \t\r")) != ""
 
 
 def _repeated(rows: DataFrame) -> DataFrame:
-    """``rows`` (``doc_id, line, rank``) whose rank occurs again, with ``later``:
+    """``rows`` (with ``doc_id, line, rank``) whose rank occurs again, with ``later``:
     whether an equal run stands before."""
     first = F.min(F.struct("doc_id", "line")).alias("first")
     ranks = rows.groupBy("rank").agg(F.count("*").alias("n"), first).where("n > 1")
     later = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("line") != F.col("first.line"))
-    return rows.join(ranks, "rank").select("doc_id", "line", "rank", later.alias("later"))
+    return rows.join(ranks, "rank").select(*rows.columns, later.alias("later"))
 
 
 def repeated_runs(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``doc_id, line, length`` of runs that occur before, for lengths 2, 4, 8
-    and so on; longer repeats are covered by overlapping runs."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    rows = lines.where("text != ''").select("doc_id", "line", F.xxhash64("text").alias("rank"))
+    """``doc_id, line, length`` of runs that occur before, for lengths 1 (long
+    lines), 2, 4, 8 and so on; longer repeats are covered by overlapping runs.
+    Lines are counted without the blank ones."""
+    lines = docs.select("doc_id", F.posexplode(F.filter(F.split("text", "\n"), _filled)).alias("line", "text"))
+    long = F.octet_length(F.regexp_replace("text", r"[^\p{L}\p{N}]+", "")) >= LONG_LINE
+    rows = lines.select("doc_id", "line", F.xxhash64("text").alias("rank"), long.alias("long"))
     current = checkpointed(spark, _repeated(rows), "line-ranks")
-    length, found = 1, None
-    while found is None or not current.isEmpty():
+    length = 1
+    found = current.where("later AND long").select("doc_id", "line", F.lit(length).alias("length"))
+    while not current.isEmpty():
         in_order = Window.partitionBy("doc_id").orderBy("line").rangeBetween(length, length)
         doubled = current.withColumn("next", F.first("rank").over(in_order)).where("next IS NOT NULL")
         doubled = doubled.select("doc_id", "line", F.xxhash64("rank", "next").alias("rank"))
         current = checkpointed(spark, _repeated(doubled), "line-ranks")
         length *= 2
         runs = current.where("later").select("doc_id", "line", F.lit(length).alias("length"))
-        found = runs if found is None else found.union(runs)
+        found = found.union(runs)
     return found
 
 
 def remove_repeated_runs(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``doc_id, n_lines, n_removed, longest_run, kept`` per document.
 
-    Null counts as an empty text, which has one empty line; empty lines break
-    runs and stay; an empty table gives an empty result; other columns are
-    ignored. Ids are expected to be unique."""
+    Null counts as an empty text, which has one empty line; blank lines go with
+    the run that they stand in and stay elsewhere; an empty table gives an empty
+    result; other columns are ignored. Ids are expected to be unique."""
     lines = repeated_runs(spark, docs).select("doc_id", F.explode(F.expr("sequence(line, line + length - 1)")).alias("line"))
     # Runs of removed lines: line number minus rank is the same within one.
     numbered = lines.distinct().withColumn(
         "run", F.col("line") - F.row_number().over(Window.partitionBy("doc_id").orderBy("line"))
     )
     spans = numbered.groupBy("doc_id", "run").agg(F.min("line").alias("start"), F.count("*").alias("length"))
-    removed = spans.groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", (F.col("start") + F.col("length")).alias("stop"))).alias("gone"),
-        F.sum("length").alias("n_removed"),
-        F.max("length").alias("longest_run"),
-    )
+    removed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
     split = F.split(F.coalesce("text", F.lit("")), "\n")
+    joined = docs.select("doc_id", split.alias("lines")).join(removed, "doc_id", "left")
+    # From places among the filled lines to places among all.
+    numbers = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: _filled(F.get("lines", i)))
+    placed = joined.withColumn("filled", F.when(F.col("runs").isNotNull(), numbers))
+    bounds = lambda run: F.struct(
+        F.get("filled", run["start"]).alias("start"), (F.get("filled", run["start"] + run["length"] - 1) + 1).alias("stop")
+    )
+    placed = placed.select("doc_id", "lines", F.transform("runs", bounds).alias("gone"))
+    sizes = F.transform("gone", lambda g: (g["stop"] - g["start"]).cast("bigint"))
     stays = lambda line, i: ~F.exists("gone", lambda g: (i >= g["start"]) & (i < g["stop"]))
     kept = F.when(F.col("gone").isNull(), F.col("lines")).otherwise(F.filter("lines", stays))
-    return (
-        docs.select("doc_id", split.alias("lines"))
-        .join(removed, "doc_id", "left")
-        .select(
-            "doc_id",
-            F.size("lines").cast("bigint").alias("n_lines"),
-            F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-            F.coalesce("longest_run", F.lit(0)).alias("longest_run"),
-            F.array_join(kept, "\n").alias("kept"),
-        )
+    return placed.select(
+        "doc_id",
+        F.size("lines").cast("bigint").alias("n_lines"),
+        F.coalesce(F.aggregate(sizes, F.lit(0).cast("bigint"), lambda a, n: a + n), F.lit(0)).alias("n_removed"),
+        F.coalesce(F.array_max(sizes), F.lit(0)).alias("longest_run"),
+        F.array_join(kept, "\n").alias("kept"),
     )

@@ -80,6 +80,14 @@ def test_repeated_line_runs(spark):
     assert got[1].longest_run == 3
 
 
+def test_long_lines_and_runs_across_blank_lines_repeat(spark):
+    long, rule = PASSAGE, "-" * 200
+    texts = [f"{long}\n\na\n\nb\nc", f"x\n{long}\ny", long, f"z\na\nb\n \nc\n\n{rule}", f"w\n{rule}\na"]
+    got = by_id(line_runs.remove_repeated_runs(spark, documents(spark, texts)))
+    assert [got[i].kept for i in range(5)] == [texts[0], "x\ny", "", f"z\n\n{rule}", texts[4]]
+    assert [got[i].n_removed for i in range(5)] == [0, 1, 1, 4, 0] and got[3].longest_run == 4
+
+
 def test_tokens_equal_the_tokenizer_library(spark):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
