@@ -33,19 +33,22 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 KINDS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 
 # What else may be personal: keys and tokens, local phone numbers, identity
-# numbers, and addresses with the signs spelled out.
+# numbers, and addresses with the signs spelled out. Keys may have any length and
+# hold the signs of base 64; = only pads their end, elsewhere it sets a value.
 CANDIDATE = (
-    r"(?<![A-Za-z0-9_+/=-])(?:[A-Za-z0-9_-]{16,80}+(?![A-Za-z0-9_+/=-])"
+    r"(?<![A-Za-z0-9_+/-])(?:[A-Za-z0-9_+/-]{16,}+(?:={1,2}+(?![A-Za-z0-9_+/-]))?+"
     r"|[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])|[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])"
     r"|[A-Za-z0-9._-]{1,40}+ ?[\[(]at[\])] ?[A-Za-z0-9-]{1,40}+ ?[\[(]dot[\])] ?[A-Za-z]{2,10}+)"
 )
 STRICT = {
-    "secret": r"^(?=.*[0-9])(?:[A-Z0-9]{16,}|[0-9a-f]{16,})$|^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9_-]{20,}$",
+    "secret": r"^(?=.*[0-9])(?:[A-Z0-9]{16,}|[0-9a-f]{16,})$|^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9_-]{20,}={0,2}$"
+    # With slashes it may be a path; those seldom have digits within words.
+    r"|^(?=.*[A-Za-z][0-9]+[A-Za-z])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9_+/-]{20,}={0,2}$",
     "phone": r"^[2-9][0-9]{2}[ .-][2-9][0-9]{2}[ .-][0-9]{4}$",
     "identity": r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}$",
     "email": r"^[A-Za-z].*[A-Za-z]$",
 }
-GAZETTEER = r"^(?:AKIA|ASIA|ghp_|gho_|sk-|pk-|xox[abp]-|eyJ)|(?:com|org|net|edu|gov|io|de|fr|es|uk)$"
+GAZETTEER = r"^(?:AKIA|ASIA|ghp_|gho_|github_pat_|sk-|pk-|xox[abp]-|eyJ)|[\])] ?(?:com|org|net|edu|gov|io|de|fr|es|uk)$"
 CUES = r"(?i)(?:token|secret|password|passwd|pwd|api.?key|access.?key|ssn|social|phone|tel|call|mobile|mail|contact)[^A-Za-z]{0,6}$"
 CONTEXT = 24
 LABELERS = ("pattern", "gazetteer", "context")

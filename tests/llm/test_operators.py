@@ -130,6 +130,17 @@ def test_personal_data(spark):
     assert got[2].email == got[3].card == []
 
 
+def test_long_keys_and_keys_with_slashes_are_found(spark):
+    # Made-up keys of random characters.
+    rng = np.random.default_rng(4)
+    key = lambda signs, n: "".join(rng.choice(list("ABCDEFGHabcdefgh0123456789" + signs), n))
+    keys = ["sk-proj-" + key("_-", 150) if i % 2 else key("/+", 38) + "a4Z=" for i in range(40)]
+    plain = "a state-of-the-art-machine at example.com/news/2019/long-story-title here"
+    texts = [f"{plain}, secret={k} and more" for k in keys]
+    got = by_id(personal_data.find(spark, documents(spark, texts)))
+    assert [[s.value for s in got[i].others] for i in range(40)] == [[k] for k in keys]
+
+
 def test_page_text_without_templates(spark):
     box = "<div>Follow our daily letter</div>"
     rows = [(i, "http://a.example/x", f"{box}<p>Story {i}<br>goes &amp; on") for i in range(6)]
