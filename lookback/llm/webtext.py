@@ -4,7 +4,8 @@ Every element's subtree is hashed by its tag and text. Spark counts, per host,
 on how many pages a subtree stands; one that recurs on many pages of its host is
 part of the site's template and is deleted. What remains is read by structure:
 menus, notices, adverts, forms and the like are left out by their tags, roles and
-class names, and if the page marks its article, only that is kept.
+class names, and if the page marks its article, only that is kept, whatever the
+elements around it are called.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 
 from lookback.plans.storage import broadcast_if_bounded, checkpointed
 
-# A subtree is a template part from this many pages and this share of its host's pages on.
+# A subtree is a template part if it stands on MANY_PAGES of its host, or on
+# MIN_PAGES that make up MIN_SHARE of a smaller host's pages.
+MANY_PAGES = 50
 MIN_PAGES = 5
 MIN_SHARE = 0.3
 
@@ -28,7 +31,7 @@ TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""",
     re.S,
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'=/>][^\s=/>]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?|"[^"]*"|'[^']*'""")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -55,24 +58,40 @@ DROPPED_NAMES = set(
 )
 
 
-def _is_dropped(tag: str, attributes: str, in_main: bool) -> bool:
-    """Whether an element is no part of an article, by tag, role or names."""
+# Class names that start so tell what an element has around or in it, not what it is.
+MODIFIERS = set("no non with without has".split())
+
+
+def _attributes(text: str) -> dict[str, str]:
+    """The attributes of a start tag by lower-case name; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), value[1:-1] if value[:1] in ("'", '"') else value)
+    return found
+
+
+def _is_dropped(tag: str, attributes: dict[str, str], in_main: bool) -> bool:
+    """Whether an element is no part of an article by its tag or role, or hidden."""
     if tag in DROPPED or (tag == "header" and not in_main):
         return True
     if not attributes or tag in ("html", "body"):
         return False
-    for name, value in ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), value.strip("\"'")
-        if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
-        if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-            return True
-        if name == "role" and value.lower() in DROPPED_ROLES:
+    return (
+        "hidden" in attributes
+        or attributes.get("aria-hidden") == "true"
+        or bool(re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", attributes.get("style", "")))
+        or attributes.get("role", "").lower() in DROPPED_ROLES
+    )
+
+
+def _is_named_so(tag: str, attributes: dict[str, str], in_main: bool) -> bool:
+    """Whether an element's class or id names something beside an article."""
+    if tag in ("html", "body"):
+        return False
+    for value in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
+        parts = [p.lower() for p in NAME_PARTS.findall(value)]
+        if parts and parts[0] not in MODIFIERS and (DROPPED_NAMES.intersection(parts) or ("header" in parts and not in_main)):
             return True
-        if name in ("class", "id"):
-            names = {p.lower() for p in NAME_PARTS.findall(value)}
-            if names & DROPPED_NAMES or ("header" in names and not in_main):
-                return True
     return False
 
 
@@ -82,11 +101,13 @@ class Page:
     marked article. Subtrees in ``templates`` are deleted as they close."""
 
     def __init__(self, html: str | None, templates: frozenset[int] = frozenset()):
-        self.pieces: list[tuple[str, bool] | None] = []
+        self.pieces: list[tuple[str, int | None] | None] = []
         self.subtrees: set[int] = set()
         self._templates = templates
-        # Open elements: tag, first piece, first of all texts, dropped, in the article.
-        self._open: list[tuple[str, int, int, bool, bool]] = [("", 0, 0, False, False)]
+        # Open elements: tag, first piece, first of all texts, dropped, in which
+        # article, dropped for good, and how many elements down to here are named
+        # as something else. An article is known by that number where it starts.
+        self._open: list[tuple[str, int, int, bool, int | None, bool, int]] = [("", 0, 0, False, None, False, 0)]
         self._texts: list[str] = []
         self._read(html or "")
 
@@ -132,10 +153,18 @@ class Page:
             self.pieces.append((" ", self._open[-1][4]))
         if tag in VOID:
             return
-        _, _, _, dropped, in_main = self._open[-1]
-        dropped = dropped or _is_dropped(tag, attributes, in_main or tag in MAIN)
-        in_main = in_main or (not dropped and (tag in MAIN or 'role="main"' in attributes))
-        self._open.append((tag, len(self.pieces), len(self._texts), dropped, in_main))
+        _, _, _, dropped, article, gone, names = self._open[-1]
+        known = _attributes(attributes) if attributes else {}
+        marked = tag in MAIN or known.get("role", "").lower() == "main"
+        in_main = article is not None or marked
+        gone = gone or _is_dropped(tag, known, in_main)
+        named = bool(known) and _is_named_so(tag, known, in_main)
+        names += named
+        if marked and not gone and (dropped or named or article is None):
+            dropped, article = False, names
+        else:
+            dropped = dropped or gone or named
+        self._open.append((tag, len(self.pieces), len(self._texts), dropped, article, gone, names))
 
     def _end(self, tag: str) -> None:
         for depth in range(len(self._open) - 1, 0, -1):
@@ -145,8 +174,8 @@ class Page:
 
     def _close_to(self, depth: int) -> None:
         while len(self._open) > depth:
-            tag, piece, text, _, in_main = self._open.pop()
-            if not in_main and text < len(self._texts) and tag not in ("html", "body"):
+            tag, piece, text, _, article, _, _ = self._open.pop()
+            if article is None and text < len(self._texts) and tag not in ("html", "body"):
                 content = "\0".join([tag, *self._texts[text:]])
                 subtree = xxhash.xxh64_intdigest(content) - (1 << 63)
                 self.subtrees.add(subtree)
@@ -157,12 +186,13 @@ class Page:
 
     def text(self) -> str:
         """The blocks' texts, white space collapsed, joined by line ends."""
-        main_only = any(p and p[1] and not p[0].isspace() for p in self.pieces)
+        # Articles within lists of related ones or comments only count if there is no other.
+        article = min((p[1] for p in self.pieces if p and p[1] is not None and not p[0].isspace()), default=None)
         blocks: list[list[str]] = [[]]
         for piece in self.pieces:
             if piece is None:
                 blocks.append([])
-            elif piece[1] or not main_only:
+            elif article is None or piece[1] == article:
                 blocks[-1].append(piece[0])
         lines = (" ".join(unescape("".join(b)).split()) for b in blocks if b)
         return "\n".join(line for line in lines if line)
@@ -194,7 +224,7 @@ def template_subtrees(spark: SparkSession, pages: DataFrame) -> DataFrame:
     each = hashes.select("page_id", "host", F.explode("subtrees").alias("subtree"))
     counts = each.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES)
     recurring = checkpointed(
-        spark, counts.join(sizes, "host").where(F.col("n") >= MIN_SHARE * F.col("pages")).select("host", "subtree"), "templates"
+        spark, counts.join(sizes, "host").where(F.col("n") >= F.least(F.lit(MANY_PAGES), MIN_SHARE * F.col("pages"))).select("host", "subtree"), "templates"
     )
     return each.join(recurring, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("templates"))
 
