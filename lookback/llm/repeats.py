@@ -4,7 +4,7 @@ Every byte covered by a string of ``length`` bytes that also starts elsewhere is
 removed. Sorting the suffixes of a whole corpus is neither possible in one task
 nor needed: each string is filed under the smallest hash among its short
 substrings, so equal strings share a file. Files with one entry hold nothing
-repeated; the others are sorted on their own.
+repeated; the others are sorted on their own, or counted if they are very large.
 
 The suffixes of a block of files are sorted in two stages: only suffixes
 smaller than their successor are compared with each other, the rest follow from
@@ -15,6 +15,7 @@ scanning the sorted ones bucket by bucket. Neighbours in this order that share
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import md5
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,8 @@ FILTER_BITS = 1 << 27
 CHUNK = 1 << 20
 BLOCK = 1 << 20
 MOST_STARTS = 512
+# A file with more bytes than this is not sorted; its strings are counted by hash.
+LARGE_FILE = 4 << 20
 
 
 def _window_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -203,6 +206,31 @@ def _spans(marks: np.ndarray, first: int, length: int) -> list[int]:
     return (edges + first + np.where(np.arange(len(edges)) % 2, length - 1, 0)).tolist()
 
 
+def _counted(spark: SparkSession, distinct: DataFrame, length: int) -> DataFrame:
+    """``file, digest, spans`` of the repeats in large files. Every string is
+    counted by its own hash, so that one file is dealt out over many tasks."""
+
+    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            # Few pieces at a time: each makes up to MOST_STARTS rows.
+            for low in range(0, len(batch), 256):
+                part = batch.iloc[low : low + 256]
+                rows = [
+                    (file, digest, n, at, md5(piece[at : at + length]).digest())
+                    for file, digest, n, piece in zip(part["file"], part["digest"], part["n"], part["piece"])
+                    for at in range(len(piece) - length + 1)
+                ]
+                yield pd.DataFrame(rows, columns=["file", "digest", "n", "at", "string"])
+
+    kind = "file bigint, digest binary, n bigint, at bigint, string binary"
+    each = checkpointed(spark, distinct.mapInPandas(strings, kind), "counted-strings")
+    repeated = each.groupBy("string").agg(F.sum("n").alias("uses")).where("uses > 1").select("string")
+    # Stored first, so that the uses of a very common string can be split over tasks.
+    repeated = checkpointed(spark, repeated, "repeated-strings")
+    span = F.array("at", F.col("at") + length)
+    return each.join(repeated, "string").groupBy("file", "digest").agg(F.flatten(F.collect_list(span)).alias("spans"))
+
+
 def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, text_hash, spans`` of documents with repeats: arrays of byte
     bounds (start, stop, start, ...), which may overlap."""
@@ -210,6 +238,8 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
     digest = F.unhex(F.md5("piece")).alias("digest")
     # Equal pieces are sorted once, however often they occur.
     distinct = pieces.groupBy("file", "piece").agg(F.count("*").alias("n"))
+    large = pieces.groupBy("file").agg(F.sum(F.length("piece")).alias("size")).where(F.col("size") > LARGE_FILE)
+    large = F.broadcast(checkpointed(spark, large.select("file"), "large-files"))
 
     def sorted_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[pd.DataFrame] = []
@@ -245,12 +275,17 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
 
     marks = checkpointed(
         spark,
-        distinct.select("file", "piece", "n", digest)
+        distinct.join(large, "file", "left_anti")
+        .select("file", "piece", "n", digest)
         .repartition("file")
         .sortWithinPartitions("file")
         .mapInPandas(sorted_blocks, "file bigint, digest binary, spans array<bigint>"),
         "repeated-pieces",
     )
+    if not large.isEmpty():
+        # Dealt out by piece, as all of a file's pieces may be too many for one task.
+        several = pieces.join(large, "file", "left_semi").groupBy("piece", "file").agg(F.count("*").alias("n"))
+        marks = marks.union(_counted(spark, several.select("file", "piece", "n", digest), length))
     shifted = F.transform("spans", lambda x: x + F.col("first"))
     return (
         pieces.select("doc_id", "text_hash", "file", "first", digest)

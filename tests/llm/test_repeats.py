@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lookback.llm import repeats
 from lookback.llm.repeats import remove_repeats, repeated_starts
 
 LENGTH = 4
@@ -31,3 +32,18 @@ def test_repeats_of_one_unit_are_found(spark, unit, copies):
     line = "".join(np.random.default_rng(unit).choice(list("abcdefghij"), unit - 1)) + "\n"
     docs = spark.createDataFrame([(1, line * copies)], "doc_id bigint, text string")
     assert bytes(remove_repeats(spark, docs).first().kept) == b""
+
+
+def test_large_files_are_counted_like_sorted_ones(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    noise = lambda: "".join(rng.choice(list("abcdefghij "), 150))
+    phrase, shared = noise()[:120], noise() + noise()
+    texts = [noise() + phrase + noise() for _ in range(30)] + [noise() + shared + noise() for _ in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:1])), "doc_id bigint, text string")
+    found = lambda: {r.doc_id: bytes(r.kept) for r in remove_repeats(spark, docs).collect()}
+    want = found()
+    calls = []
+    monkeypatch.setattr(repeats, "LARGE_FILE", 1000)
+    counted = repeats._counted
+    monkeypatch.setattr(repeats, "_counted", lambda *a: calls.append(1) or counted(*a))
+    assert found() == want and want[0] == b"" and calls
