@@ -3,7 +3,8 @@
 Every measure in a raw weather report is text. Missing values are written as
 ``M``, variable wind as ``VR``, a trace of precipitation as ``T``; padded,
 suffixed and junk tokens also occur. Tokens are matched exactly (case-sensitive,
-untrimmed); numbers are read with surrounding spaces ignored.
+untrimmed); numbers are read with surrounding ASCII white space ignored. Other
+spaces, such as the no-break space, are part of the text.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 
 # A plain decimal number, optionally signed, with an optional exponent.
 # Java-style suffixes such as "1d" and words such as "NaN" are not numbers.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The run of letters that ends the last cloud layer, ignoring trailing digits:
 # "FEW018 BKN040 OVC100" -> OVC, "VV002" -> VV, "BKN020CB" -> CB.
-SKY_CODE_PATTERN = r"([A-Za-z]+)[0-9]*$"
+SKY_CODE_PATTERN = r"([A-Za-z]+)[0-9]*\z"
 SKY_CODE_FALLBACK = "OTHER"
 
 MISSING_TOKEN = "M"
@@ -27,9 +28,8 @@ VARIABLE_WIND_VALUE = -1
 ZERO_PRECIP_TOKENS = ("T", " ")
 
 
-# Leading or trailing white space of any kind, the no-break space included
-# (some exports pad numbers with it).
-SURROUNDING_SPACE = r"(?U)^\s+|\s+$"
+# Leading or trailing ASCII white space.
+SURROUNDING_SPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -37,7 +37,7 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_spaces(c: Column | str) -> Column:
-    """The text without surrounding white space (Unicode-aware)."""
+    """The text without surrounding ASCII white space."""
     return F.regexp_replace(_col(c), SURROUNDING_SPACE, "")
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lookback.functions.timeparts import week_of_month_day
+from lookback.operators.sampling import number_copies
 from lookback.schemas import LOOKBACK_HOURS, slot_name
 
 DEFAULT_THRESHOLD = 15
@@ -117,8 +118,8 @@ def feature_table(
 ) -> DataFrame:
     """The flat feature table described in the module docstring.
 
-    ``keyed`` adds ``flight_key``, a hash of the flight's airports, exact times
-    and delay: flights with equal features still draw apart when sampled.
+    ``keyed`` adds ``flight_key``, a hash of the flight's airports, exact times,
+    delay and its number among equal flights: each draws for itself when sampled.
 
     ``year``, ``month`` and ``day`` switch the calendar parts of both the flight
     times and the readings; hours always stay."""
@@ -160,6 +161,8 @@ def feature_table(
             cols.append(F.when(text.contains(code), F.lit(1)).otherwise(F.lit(0)).alias(f"{s}_{name}"))
     if keyed:
         cols.append(F.xxhash64("origin_id", "dest_id", "dep_ts", "arr_ts", "delay_min").alias(FLIGHT_KEY))
+        numbered = number_copies(joined.select(*cols), "_copy")
+        return numbered.withColumn(FLIGHT_KEY, F.xxhash64(FLIGHT_KEY, "_copy")).drop("_copy")
     return joined.select(*cols)
 
 

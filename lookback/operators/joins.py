@@ -6,13 +6,13 @@ partition when both join inputs come straight from a shuffle, and here the
 right-hand sides (day buckets, complete days) come out of an aggregation with
 at most one row per key. So hot keys are salted explicitly:
 
-* keys with at least ``hot_rows`` rows, or a ``max_hot_keys``-th of all rows if
-  that is more, are found with one partially aggregated count, on the left side or on a
-  cheaper table whose key counts bound the left side's;
-* each hot key gets ``ceil(rows / hot_rows)`` salts: its left rows spread over
+* keys with at least ``HOT_KEY_ROWS`` rows are found with one partially
+  aggregated count, on the left side or on a cheaper table with similar counts.
+  Only the ``MAX_HOT_KEYS`` fullest are listed, so the list stays small enough
+  for Spark to broadcast; any other key holds less than that fraction of all rows;
+* each hot key gets ``ceil(rows / HOT_KEY_ROWS)`` salts: its left rows spread over
   them by a hash of their content, and its single right-hand row is copied
-  once per salt, so the right side grows by at most ``max_hot_keys`` times the
-  salt count, and only for hot keys;
+  once per salt;
 * the join runs on (keys, salt); cold keys have the single salt 0.
 
 Each input is read once, so nothing upstream of the join is computed twice.
@@ -27,56 +27,41 @@ from pyspark.sql import functions as F
 
 # A key is hot when it has about a partition's worth of rows.
 HOT_KEY_ROWS = 200_000
-# The list of hot keys is broadcast. In a table so large that more keys than this
-# could reach HOT_KEY_ROWS, a key is hot from this fraction of all rows on.
-MAX_HOT_KEYS = 1_000_000
+MAX_HOT_KEYS = 10_000
 
 SALT = "_salt"
 SALTS = "_salts"
 
 
-def hot_from_counts(counts: DataFrame, keys: Sequence[str], count_col: str, min_rows: int, limit: int) -> DataFrame:
-    """From per-key row counts, every key with at least ``min_rows`` rows and a
-    ``limit``-th of all rows, so no more than ``limit`` keys, with ``_salts`` =
-    ceil(rows / that bound)."""
-    bound = F.greatest(F.lit(min_rows), F.ceil(F.sum(count_col) / limit)).alias("_bound")
-    hot = counts.where(F.col(count_col) >= min_rows).crossJoin(F.broadcast(counts.agg(bound)))
-    hot = hot.where(F.col(count_col) >= F.col("_bound"))
-    return hot.select(*keys, F.ceil(F.col(count_col) / F.col("_bound")).cast("int").alias(SALTS))
+def hot_from_counts(counts: DataFrame, keys: Sequence[str], count_col: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """From per-key row counts, the fullest keys with at least ``min_rows`` rows
+    and ``_salts`` = ceil(rows / min_rows)."""
+    hot = counts.where(F.col(count_col) >= min_rows).orderBy(F.col(count_col).desc()).limit(MAX_HOT_KEYS)
+    return hot.select(*keys, F.ceil(F.col(count_col) / min_rows).cast("int").alias(SALTS))
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, limit: int) -> DataFrame:
+def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The hot keys of ``df`` and their salt counts; see ``hot_from_counts``."""
     counts = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return hot_from_counts(counts, keys, "_rows", min_rows, limit)
+    return hot_from_counts(counts, keys, "_rows", min_rows)
 
 
 def salted_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
+    hot: DataFrame | None,
     how: str = "inner",
-    hot_rows: int | None = HOT_KEY_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    counts_from: DataFrame | None = None,
     salt_cols: Sequence[str] | None = None,
-    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``left.join(right, keys, how)`` for a ``right`` with at most one row per
-    key, hot keys salted. ``counts_from`` (default ``left``) supplies the key
-    counts and must have at least as many rows per key as ``left``;
-    ``salt_cols`` (default all scalar left columns) feed the salt hash;
-    ``hot`` may give the hot keys and their salt counts directly (as
-    ``hot_from_counts`` returns them) when the caller has counted already.
-    ``hot_rows=None`` turns salting off. Output columns: the keys, then the
-    other left and right columns."""
+    key, the keys in ``hot`` (as ``hot_keys`` returns them) salted; without
+    ``hot`` a plain join. ``salt_cols`` (default all scalar left columns) feed
+    the salt hash. Output columns: the keys, then the other left and right
+    columns."""
     keys = list(keys)
-    if hot_rows is None:
-        return left.join(right, keys, how)
     if hot is None:
-        source = left if counts_from is None else counts_from
-        hot = hot_keys(source.select(*keys), keys, hot_rows, max_hot_keys)
-    hot = F.broadcast(hot)
+        return left.join(right, keys, how)
     if salt_cols is None:
         salt_cols = [f.name for f in left.schema.fields if f.dataType.typeName() not in ("array", "map", "struct")]
     salts = F.coalesce(F.col(SALTS), F.lit(1))

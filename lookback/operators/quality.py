@@ -16,7 +16,7 @@ from lookback.functions.tokens import (
     sky_code,
 )
 from lookback.operators.flights import fill_missing_delays
-from lookback.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, hot_from_counts, salted_join
+from lookback.operators.joins import hot_from_counts, salted_join
 from lookback.schemas import BLANK_FLIGHT_COLUMN, FLIGHT_FLAG_COLUMNS, FLIGHT_RECORD_TYPES
 
 # Cleaning rules in the order they are applied; every raw row falls under the
@@ -67,6 +67,13 @@ def _with_lookup(df: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def row_reasons(raw: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every raw flight row with the ``reason`` it is removed for on its own, or
+    ``kept``; repeats are judged like their first copy."""
+    looked = _with_lookup(raw, stations)
+    return looked.select(*raw.columns, F.coalesce(row_rule(looked), _lookup_and_time_rule(looked)).alias("reason"))
+
+
 def _stack_counts(counts: DataFrame, names: tuple[str, ...], key: str) -> DataFrame:
     stack = ", ".join(f"'{n}', `{n}`" for n in names)
     return counts.selectExpr(f"stack({len(names)}, {stack}) AS ({key}, rows)")
@@ -126,10 +133,8 @@ def flight_reasons(raw: DataFrame, stations: DataFrame) -> DataFrame:
     )
     candidates = filled.where(F.col("_rule").isNull())
     groups = candidates.groupBy("_group").agg(F.min("_pos").alias("_first"), F.count("*").alias("_copies"))
-    hot = hot_from_counts(groups, ["_group"], "_copies", HOT_KEY_ROWS, MAX_HOT_KEYS)
-    ranked = salted_join(
-        candidates, groups.drop("_copies"), ["_group"], salt_cols=["_pos"], hot=hot
-    ).withColumn("_copy", F.col("_pos") != F.col("_first"))
+    hot = hot_from_counts(groups, ["_group"], "_copies")
+    ranked = salted_join(candidates, groups.drop("_copies"), ["_group"], hot, salt_cols=["_pos"]).withColumn("_copy", F.col("_pos") != F.col("_first"))
     removed = filled.where(F.col("_rule").isNotNull()).withColumn("_copy", F.lit(False))
     tagged = ranked.select(*removed.columns).unionByName(removed.select(*removed.columns))
     looked = _with_lookup(tagged, stations)

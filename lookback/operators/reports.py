@@ -204,7 +204,8 @@ def approx_distinct_routes_by_day(flights: DataFrame, rsd: float = 0.01) -> Data
 
 def approx_late_share_sampled(joined: DataFrame, fraction: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
     """Late share per origin estimated from a seeded Bernoulli sample."""
-    sample = bernoulli_sample(joined, fraction, seed, salt="late_share")
+    flights = joined.select("origin_id", "dest_id", "dep_ts", "arr_ts", "delay_min")
+    sample = bernoulli_sample(flights, fraction, seed, salt="late_share")
     agg = sample.groupBy("origin_id").agg(F.count("*").alias("sampled"), F.count_if(_late()).alias("_late"))
     return agg.select("origin_id", "sampled", (F.col("_late") / F.col("sampled")).alias("late_share"))
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lookback.functions.timeparts import add_hours
-from lookback.operators.joins import HOT_KEY_ROWS, salted_join
+from lookback.operators.joins import hot_keys, salted_join
 from lookback.schemas import LOOKBACK_HOURS, READING_FIELDS, slot_name
 
 BUCKET_HOURS = 36
@@ -98,8 +98,7 @@ def _lookback(
     out_col: str,
     hours: int,
     coverage: str,
-    hot_rows: int | None = HOT_KEY_ROWS,
-    counts_from: DataFrame | None = None,
+    hot: DataFrame | None,
 ) -> DataFrame:
     if coverage not in (COVERAGE_BUCKET, COVERAGE_WINDOW):
         raise ValueError(f"coverage must be {COVERAGE_BUCKET!r} or {COVERAGE_WINDOW!r}")
@@ -114,9 +113,7 @@ def _lookback(
     cols = flights.columns
     cut = _complete_window if coverage == COVERAGE_BUCKET else _window
     scalars = [c for c in ("origin_id", "dest_id", "dep_ts", "arr_ts", "delay_min") if c in cols]
-    joined = salted_join(
-        flights, side, [airport_col, date_col], hot_rows=hot_rows, counts_from=counts_from, salt_cols=scalars
-    ).select(
+    joined = salted_join(flights, side, [airport_col, date_col], hot, salt_cols=scalars).select(
         *cols, cut(F.col("_bucket_history"), F.col(anchor_col), hours).alias(out_col)
     )
     if coverage == COVERAGE_WINDOW:
@@ -129,14 +126,15 @@ def origin_lookback_join(
     buckets: DataFrame,
     hours: int = LOOKBACK_HOURS,
     coverage: str = COVERAGE_BUCKET,
-    hot_rows: int | None = HOT_KEY_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``origin_history``: the origin readings in ``(dep_ts - hours, dep_ts]``,
     oldest first. ``flights`` comes from ``flight_day_keys``.
 
     With ``coverage="bucket"`` a flight is kept only when its origin's day bucket
-    is complete; with ``"window"`` only its own hours must all be present."""
-    return _lookback(flights, buckets, "origin_id", "dep_date", "dep_ts", "origin_history", hours, coverage, hot_rows)
+    is complete; with ``"window"`` only its own hours must all be present.
+    ``hot`` names busy (origin_id, dep_date), as ``hot_keys`` returns them."""
+    return _lookback(flights, buckets, "origin_id", "dep_date", "dep_ts", "origin_history", hours, coverage, hot)
 
 
 def destination_lookback_join(
@@ -144,16 +142,11 @@ def destination_lookback_join(
     buckets: DataFrame,
     hours: int = LOOKBACK_HOURS,
     coverage: str = COVERAGE_BUCKET,
-    hot_rows: int | None = HOT_KEY_ROWS,
-    counts_from: DataFrame | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``dest_history``: the destination readings in ``(arr_ts - hours, arr_ts]``.
-
-    ``counts_from`` may name the flights before the origin join, whose key
-    counts bound this input's and are cheaper to count."""
-    return _lookback(
-        flights, buckets, "dest_id", "arr_date", "arr_ts", "dest_history", hours, coverage, hot_rows, counts_from
-    )
+    ``hot`` names busy (dest_id, arr_date), as ``hot_keys`` returns them."""
+    return _lookback(flights, buckets, "dest_id", "arr_date", "arr_ts", "dest_history", hours, coverage, hot)
 
 
 def widen_hour_slots(df: DataFrame, hours: int = LOOKBACK_HOURS) -> DataFrame:
@@ -175,8 +168,9 @@ def lookback_join(
     """Flights and hourly weather to the joined flight-weather table."""
     buckets = day_history_buckets(hourly)
     keyed = flight_day_keys(flights)
-    with_origin = origin_lookback_join(keyed, buckets, hours, coverage)
-    with_dest = destination_lookback_join(with_origin, buckets, hours, coverage, counts_from=keyed)
+    hot = [hot_keys(keyed, keys) for keys in (["origin_id", "dep_date"], ["dest_id", "arr_date"])]
+    with_origin = origin_lookback_join(keyed, buckets, hours, coverage, hot[0])
+    with_dest = destination_lookback_join(with_origin, buckets, hours, coverage, hot[1])
     return widen_hour_slots(with_dest, hours)
 
 

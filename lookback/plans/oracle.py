@@ -15,16 +15,19 @@ from __future__ import annotations
 # A plain decimal number, optionally signed, with an optional exponent.
 NUMBER_RE = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 
+ASCII_SPACE = "concat(' ', chr(9), chr(10), chr(11), chr(12), chr(13))"
+
 
 def _num(col: str) -> str:
-    return f"CASE WHEN regexp_full_match(trim({col}), '{NUMBER_RE}') THEN TRY_CAST(trim({col}) AS DOUBLE) END"
+    text = f"trim({col}, {ASCII_SPACE})"
+    return f"CASE WHEN regexp_full_match({text}, '{NUMBER_RE}') THEN TRY_CAST({text} AS DOUBLE) END"
 
 
 def _fill(col: str) -> str:
     return f"CASE WHEN {col} IS NULL OR isnan({col}) THEN 0.0 ELSE {col} END"
 
 
-SKY_SQL = "coalesce(nullif(regexp_extract(trim({c}), '([A-Za-z]+)[0-9]*$', 1), ''), 'OTHER')"
+SKY_SQL = "coalesce(nullif(regexp_extract(trim({c}, " + ASCII_SPACE + "), '([A-Za-z]+)[0-9]*$', 1), ''), 'OTHER')"
 WIND_SQL = "CASE WHEN {c} = 'VR' THEN -1 ELSE TRY_CAST(trunc(" + _num("{c}") + ") AS INTEGER) END"
 PRECIP_SQL = "CASE WHEN {c} IN ('T', ' ') THEN 0.0 ELSE " + _num("{c}") + " END"
 WTYPE_SQL = "CASE WHEN {c} = 'M' THEN '' ELSE {c} END"
@@ -493,7 +496,14 @@ QUARANTINED_FLIGHTS = _with(FLIGHT_REASON_STEPS, f"SELECT {FLIGHT_COLS}, reason
 STREAM_QUARANTINE = _with(
     FLIGHT_REASON_STEPS,
     """SELECT fl_date, origin_airport_id, dest_airport_id, crs_dep_time, reason
-FROM reasons WHERE reason NOT IN ('kept', 'duplicate')""",
+FROM (SELECT r.*, CASE WHEN rule IS NOT NULL THEN rule
+                       WHEN o.airport_id IS NULL OR d.airport_id IS NULL THEN 'unknown_airport'
+                       WHEN NOT (crs_dep_time // 100 BETWEEN 0 AND 23 AND crs_dep_time % 100 BETWEEN 0 AND 59)
+                            THEN 'bad_time' END AS reason
+      FROM ruled r
+      LEFT JOIN airport_stations o ON o.airport_id = r.origin_airport_id
+      LEFT JOIN airport_stations d ON d.airport_id = r.dest_airport_id)
+WHERE reason IS NOT NULL""",
 )
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from lookback.operators import flights as fl
 from lookback.operators import temporal as tp
 from lookback.operators import weather as wx
-from lookback.operators.joins import HOT_KEY_ROWS
+from lookback.operators.joins import HOT_KEY_ROWS, hot_keys
 from lookback.plans.storage import BROADCAST_ROW_LIMIT, broadcast_if_bounded
 from lookback.schemas import LOOKBACK_HOURS
 from lookback.sources.tables import read_inputs
@@ -138,15 +138,23 @@ class Preparation:
     def day_keys(self) -> DataFrame:
         return tp.flight_day_keys(self.flights)
 
+    def _busy_days(self, airport: str, keys: list[str]) -> DataFrame | None:
+        """Airports' busiest scheduled dates, counted on two raw columns. Where
+        a flight's own date differs (past midnight), its join is only spread
+        less evenly."""
+        if self.hot_rows is None:
+            return None
+        return hot_keys(self.flights_raw.select(F.col(airport).alias(keys[0]), F.col("fl_date").alias(keys[1])), keys, self.hot_rows)
+
     @cached_property
     def with_origin(self) -> DataFrame:
-        return tp.origin_lookback_join(self.day_keys, self.buckets, self.hours, self.coverage, self.hot_rows)
+        hot = self._busy_days("origin_airport_id", ["origin_id", "dep_date"])
+        return tp.origin_lookback_join(self.day_keys, self.buckets, self.hours, self.coverage, hot)
 
     @cached_property
     def with_destination(self) -> DataFrame:
-        return tp.destination_lookback_join(
-            self.with_origin, self.buckets, self.hours, self.coverage, self.hot_rows, counts_from=self.day_keys
-        )
+        hot = self._busy_days("dest_airport_id", ["dest_id", "arr_date"])
+        return tp.destination_lookback_join(self.with_origin, self.buckets, self.hours, self.coverage, hot)
 
     @cached_property
     def joined(self) -> DataFrame:

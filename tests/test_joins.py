@@ -14,11 +14,12 @@ def test_split_join_matches_plain_join(spark):
     # Made-up keys: key 1 holds most rows, key 9 has no right-hand row.
     left = spark.createDataFrame([(1, i) for i in range(500)] + [(k, k) for k in range(2, 10)] + [(None, 0)], "k int, v int")
     right = spark.createDataFrame([(k, f"r{k}") for k in range(1, 9)], "k int, r string")
-    assert [(r.k, r._salts) for r in hot_keys(left, ["k"], 100, 10).collect()] == [(1, 5)]
+    assert [(r.k, r._salts) for r in hot_keys(left, ["k"], 100).collect()] == [(1, 5)]
     for how in ("inner", "left"):
         plain = spark_rows(left.join(right, ["k"], how))[1]
         for hot_rows in (100, 1, None):
-            got = spark_rows(salted_join(left, right, ["k"], how, hot_rows=hot_rows, max_hot_keys=3))[1]
+            hot = hot_rows and hot_keys(left, ["k"], hot_rows)
+            got = spark_rows(salted_join(left, right, ["k"], hot, how))[1]
             assert mismatch(got, plain) is None, (how, hot_rows)
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import string
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -28,14 +29,12 @@ texts = st.lists(st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=9)), m
 def number(text):
     if text is None:
         return None
-    t = text.strip()
+    t = text.strip(string.whitespace)
     return float(t) if NUMBER.fullmatch(t) else None
 
 
 def sky(text):
-    if text is None or not text.strip():
-        return "OTHER"
-    m = SKY.search(text.split()[-1])
+    m = SKY.search((text or "").strip(string.whitespace))
     return m.group(1) if m else "OTHER"
 
 

@@ -63,6 +63,13 @@ def test_equal_rows_with_a_key_draw_apart(spark):
     assert within_sd(sp.balance_classes(df, key="key").where("label = 0").count(), 8000, 0.25)
 
 
+def test_equal_rows_draw_apart_without_a_key(spark):
+    df = spark.range(10_000).selectExpr("1 AS feature", "CAST(id % 5 = 0 AS int) AS label")
+    assert within_sd(sp.train_test_split(df).where("split = 'test'").count(), 10_000, 0.3)
+    assert within_sd(sp.balance_classes(df).where("label = 0").count(), 8000, 0.25)
+    assert within_sd(sp.bernoulli_sample(df, 0.1).count(), 10_000, 0.1)
+
+
 def test_chunks_are_even_and_independent_of_partitioning(spark):
     df = spark.range(20000).withColumn("v", F.col("id") * 3)
     a = ch.assign_random_chunks(df)

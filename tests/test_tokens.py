@@ -27,7 +27,7 @@ SKY = [
 ]
 WIND = [("VR", -1), (" 5", 5), ("12.7", 12), ("-3.5", -3), ("M", None), ("VR ", None), ("", None), (None, None)]
 PRECIP = [("T", 0.0), (" ", 0.0), ("0.25", 0.25), ("  T", None), ("0.01s", None), ("M", None), ("", None), (None, None)]
-NUMBERS = [(" 10", 10.0), ("10 ", 10.0), (" 1.00", 1.0), ("10.00V", None), ("*", None), ("1d", None), ("NaN", None), ("+5", 5.0), (".5", 0.5), ("1e2", 100.0)]
+NUMBERS = [(" 10", 10.0), ("10 ", 10.0), ("\u00a01.00", None), ("1\u2003", None), ("\t1.00\r\n", 1.0), ("10.00V", None), ("*", None), ("1d", None), ("NaN", None), ("+5", 5.0), (".5", 0.5), ("1e2", 100.0)]
 WTYPE = [("M", ""), (None, None), ("-RA BR", "-RA BR"), (" ", " ")]
 
 
