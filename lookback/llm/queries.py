@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lookback.llm import bpe, decontamination, exact_dedup, language, line_runs, personal_data, repeats, simhash, toxicity, webtext
+from lookback.llm import bpe, decontamination, exact_dedup, language, line_runs, mixture, personal_data, repeats, simhash, toxicity, webtext
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -128,3 +128,10 @@ def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when later copies of line runs are deleted."""
     left = line_runs.remove_repeated_runs(spark, _table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_lines", "n_removed", "longest_run", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix of sources takes from every document."""
+    found = mixture.repetitions(spark, _table(spark, data_dir, "documents"))
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return found.select("doc_id", "size", "source_size", "target", taken)
