@@ -54,6 +54,7 @@ def label_expr(delay: Column | str = "delay_min", threshold: float = DEFAULT_THR
 
 # Tells flights with equal features apart; never a feature itself.
 FLIGHT_KEY = "flight_key"
+FLIGHT = "flight"
 
 
 def delay_label(df: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -115,9 +116,13 @@ def feature_table(
     month: bool = False,
     day: bool = False,
     keyed: bool = False,
+    keep_flight: bool = False,
 ) -> DataFrame:
     """The flat feature table described in the module docstring.
 
+    ``keep_flight`` adds ``flight``, a struct of the flight's airports and exact
+    times, which is not a feature.
+
     ``keyed`` adds ``flight_key``, a hash of the flight's airports, exact times,
     delay and its number among equal flights: each draws for itself when sampled.
 
@@ -159,6 +164,8 @@ def feature_table(
         for s in slots:
             text = F.col(s)["weather_type"]
             cols.append(F.when(text.contains(code), F.lit(1)).otherwise(F.lit(0)).alias(f"{s}_{name}"))
+    if keep_flight:
+        cols.append(F.struct("origin_id", "dest_id", "dep_ts", "arr_ts").alias(FLIGHT))
     if keyed:
         cols.append(F.xxhash64("origin_id", "dest_id", "dep_ts", "arr_ts", "delay_min").alias(FLIGHT_KEY))
         numbered = number_copies(joined.select(*cols), "_copy")

@@ -9,6 +9,7 @@ done by the operators and plans it calls.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from lookback.operators import sampling as sp
 from lookback.operators import temporal as tp
 from lookback.operators import weather as wx
 from lookback.functions import tokens as tk
+from lookback.plans import forecast as fc
 from lookback.plans import prediction as pr
 from lookback.plans.preparation import Preparation
 from lookback.plans.refresh import refresh_flight_weather
@@ -390,6 +392,28 @@ def compare_weather_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.compare_weather_gain(spark, _prep(spark, data_dir).joined)
 
 
+def weather_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features the delay model relies on, by the gain of their splits."""
+    found = pr.train_delay_model(spark, _prep(spark, data_dir).joined)
+    return fc.feature_importance(spark, PipelineModel(stages=[*found.encoder.stages, found.model]))
+
+
+def score_new_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest week's flights with their chance of arriving late, from a
+    model that was trained on earlier flights, stored and loaded."""
+    return fc.score_new_flights(spark, _prep(spark, data_dir).joined)
+
+
+def backtest_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the model, retrained week by week, would have predicted each next week."""
+    return fc.backtest(spark, _prep(spark, data_dir).joined)
+
+
+def tune_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest sizes and depths by how well they predict unseen dates."""
+    return fc.tune(spark, _prep(spark, data_dir).joined)[0]
+
+
 def rule_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.rule_predictions(_prep(spark, data_dir).joined)
 
