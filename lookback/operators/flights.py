@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lookback.functions.timeparts import add_seconds, hhmm_timestamp
@@ -90,14 +90,15 @@ def arrival_timestamp(df: DataFrame) -> DataFrame:
     return df.withColumn("arr_ts", add_seconds("dep_ts", seconds))
 
 
-def project_flights(df: DataFrame) -> DataFrame:
-    """The five flight fields used downstream."""
+def project_flights(df: DataFrame, *more: Column) -> DataFrame:
+    """The five flight fields used downstream, and ``more``."""
     return df.select(
         F.col("origin_airport_id").cast("long").alias("origin_id"),
         F.col("dest_airport_id").cast("long").alias("dest_id"),
         "dep_ts",
         "arr_ts",
         F.col("arr_delay_new").cast("double").alias("delay_min"),
+        *more,
     )
 
 

@@ -459,6 +459,35 @@ FROM (
   GROUP BY origin_id)""",
 )
 
+_LATEST = """
+  LEFT JOIN LATERAL (
+    SELECT r.* FROM readings r
+    WHERE r.airport_id = f.{side}_id AND r.obs_ts BETWEEN f.{now} - INTERVAL 120 MINUTE AND f.{now}
+    ORDER BY r.obs_ts DESC LIMIT 1) {side} ON true"""
+_LATEST_COLUMNS = ("obs_ts", "temp_c", "sky", "visibility", "wind_speed", "weather_type", "precip")
+LATEST_WEATHER_AT_DEPARTURE = _with(
+    W_STEPS
+    + """,
+readings AS (
+  SELECT *, try_strptime(printf('%08d%02d%02d', obs_date, hour, minute), '%Y%m%d%H%M') AS obs_ts FROM wdedup),
+asking AS (
+  SELECT origin_airport_id AS origin_id, dest_airport_id AS dest_id, dep_ts, arr_ts, arr_delay_new AS delay_min,
+         dep_ts + to_hours(CAST(tz_delta AS BIGINT)) AS dest_now
+  FROM timed WHERE dep_ts IS NOT NULL AND arr_ts IS NOT NULL)""",
+    "SELECT f.origin_id, f.dest_id, f.dep_ts, f.arr_ts, f.delay_min, "
+    + ", ".join(f"{side}.{c} AS {side}_{c}" for side in ("origin", "dest") for c in _LATEST_COLUMNS)
+    + " FROM asking f" + _LATEST.format(side="origin", now="dep_ts") + _LATEST.format(side="dest", now="dest_now"),
+)
+CONNECTIONS_LOST_TO_DELAYS = _with(
+    FLIGHT_STEPS,
+    """SELECT a.dest_id AS airport_id, CAST(a.arr_ts AS DATE) AS arr_date, count(*) AS connections,
+       count(*) FILTER (a.arr_ts + to_microseconds(CAST(a.delay_min * 60000000 AS BIGINT)) > b.dep_ts) AS missed
+FROM flights a JOIN flights b ON a.dest_id = b.origin_id AND b.dest_id <> a.origin_id
+ AND b.dep_ts BETWEEN a.arr_ts + INTERVAL 45 MINUTE AND a.arr_ts + INTERVAL 180 MINUTE
+WHERE a.dep_ts IS NOT NULL AND b.arr_ts IS NOT NULL
+GROUP BY ALL""",
+)
+
 # -- data quality ----------------------------------------------------------
 
 FLIGHT_REASON_STEPS = f"""
@@ -674,5 +703,7 @@ def oracle_queries() -> dict[str, str]:
         "stream_hourly_weather": HOURLY_WEATHER,
         "stream_flight_enrichment": FLIGHT_WEATHER,
         "stream_late_departures_hourly": LATE_DEPARTURES_BY_HOUR,
+        "weather_known_at_departure": LATEST_WEATHER_AT_DEPARTURE,
+        "missed_connections": CONNECTIONS_LOST_TO_DELAYS,
         "stream_flight_validation": STREAM_QUARANTINE,
     }

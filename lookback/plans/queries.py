@@ -14,9 +14,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lookback.operators import connections as cn
+from lookback.operators import delay_summaries as ds
 from lookback.operators import encoding as enc
 from lookback.operators import features as ft
 from lookback.operators import flights as fl
+from lookback.operators import latest as lt
 from lookback.operators import metrics as mt
 from lookback.operators import model as md
 from lookback.operators import quality as qa
@@ -25,6 +28,7 @@ from lookback.operators import sampling as sp
 from lookback.operators import temporal as tp
 from lookback.operators import weather as wx
 from lookback.functions import tokens as tk
+from lookback.functions.timeparts import add_seconds
 from lookback.plans import forecast as fc
 from lookback.plans import prediction as pr
 from lookback.plans.preparation import Preparation
@@ -262,6 +266,15 @@ def weather_disruption_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.weather_disruption_spells(prep.weather, fl.departure_timestamp(scheduled))
 
 
+def weather_known_at_departure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight with what both its airports had last reported by its departure."""
+    prep = _prep(spark, data_dir)
+    readings = lt.minute_timestamp(_per_airport(prep, wx.dedup_readings(prep.station_tokens), READING_STEP_COLUMNS))
+    dest_now = add_seconds("dep_ts", F.col("tz_delta") * 3600).alias("dest_now")
+    flights = fl.project_flights(prep.timed, dest_now)
+    return lt.weather_known_at_departure(flights, readings)
+
+
 def flights_dropped_by_join(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = _prep(spark, data_dir)
     return rp.flights_dropped_by_join(prep.flights, tp.complete_days(prep.buckets))
@@ -461,6 +474,25 @@ def hub_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.hub_hourly_traffic(_prep(spark, data_dir).flights)
 
 
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airport and day, possible connections and those lost to delays."""
+    return cn.missed_connections(_prep(spark, data_dir).flights)
+
+
+def reachable_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, the airports within 24 hours of the busiest one."""
+    prep = _prep(spark, data_dir)
+    return cn.reachable_airports(spark, cn.in_utc(prep.flights, prep.stations))
+
+
+def rolling_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and extreme delays per airport over the last seven days, from
+    stored daily summaries."""
+    path = run_folder(spark, "delay-summaries")
+    ds.store_summaries(_prep(spark, data_dir).flights, path)
+    return ds.rolling_quantiles(ds.read_summaries(spark, path))
+
+
 def storm_delay_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.storm_delay_lift(_prep(spark, data_dir).joined)
 
