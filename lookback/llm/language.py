@@ -8,7 +8,7 @@ scores against a penalty for every change of language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -24,6 +24,8 @@ FEATURES = 1 << 16
 SWITCH = 8.0
 # A language uses a script that holds at least this share of its letters.
 SCRIPT_SHARE = 0.01
+# Characters of text that are scored together.
+BLOCK_CHARS = 1_000_000
 # First code point of each script's letters; a range ends where the next begins.
 SCRIPTS = {
     0x0000: "latin", 0x0370: "greek", 0x0400: "cyrillic", 0x0530: "armenian", 0x0590: "hebrew", 0x0600: "arabic",
@@ -62,6 +64,34 @@ def _letters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return (triples >> np.uint32(16))[inside], begins, scripts[first] - 1, counts
 
 
+def pieces(text: str | None, size: int) -> Iterator[str]:
+    """The text in pieces of at most ``size`` characters that end between words.
+    Only a longer word is cut, and then counts as several."""
+    text, begin = text or "", 0
+    while len(text) - begin > size:
+        cut = begin + size
+        while cut > begin and text[cut - 1].isalpha() and text[cut].isalpha():
+            cut -= 1
+        cut = cut if cut > begin else begin + size
+        yield text[begin:cut]
+        begin = cut
+    yield text[begin:]
+
+
+def blocks(texts: Iterable[str | None], size: int) -> Iterator[list[str | None]]:
+    """Successive texts in lists of about ``size`` characters."""
+    block: list[str | None] = []
+    chars = 0
+    for text in texts:
+        if block and chars + len(text or "") > size:
+            yield block
+            block, chars = [], 0
+        block.append(text)
+        chars += len(text or "")
+    if block:
+        yield block
+
+
 @dataclass
 class Model:
     """``languages``, the log-probability of each triple in each of them, and
@@ -79,31 +109,66 @@ class Model:
         scores = np.add.reduceat(self.triples[triples], begins, axis=0)
         return scores + np.where(self.scripts[scripts], 0, -1000).astype(np.float32), counts
 
-    def labels(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The language number of every word, and the words per text. All
-        texts advance together, one word at a time."""
+    def forward(self, texts: list[str | None], total: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The best language before each word for every language of the word,
+        the words per text, and the scores after the last words; ``total`` has
+        the scores before the first. All texts advance together, a word at a time."""
         scores, counts = self.word_scores(texts)
-        begins = np.cumsum(counts) - counts
-        order = np.argsort(-counts, kind="stable")
-        begins, lengths = begins[order], counts[order]
-        active = np.searchsorted(-lengths, -np.arange(1, lengths.max(initial=0) + 1), "right")
+        begins, order = np.cumsum(counts) - counts, np.argsort(-counts, kind="stable")
+        begins, lengths, total = begins[order], counts[order], total[order]
         came_from = np.empty(scores.shape, np.uint8)
         own = np.arange(len(self.languages), dtype=np.uint8)
-        total = np.zeros((len(texts), len(self.languages)), np.float32)
-        for step, n in enumerate(active):
+        for step, n in enumerate(_active(lengths)):
             best = total[:n].argmax(axis=1)
-            switched = total[np.arange(n), best][:, None] - np.float32(SWITCH)
+            switched = total[np.arange(n), best][:, None] - SWITCH
             at = begins[:n] + step
             came_from[at] = np.where(switched > total[:n], best[:, None], own)
             total[:n] = np.maximum(total[:n], switched) + scores[at]
-        labels = np.empty(len(scores), np.uint8)
-        current = total.argmax(axis=1)
-        for step in range(len(active) - 1, -1, -1):
-            n = active[step]
-            at = begins[:n] + step
-            labels[at] = current[:n]
-            current[:n] = came_from[at, current[:n]]
-        return labels, counts
+        after = np.empty_like(total)
+        after[order] = total
+        return came_from, counts, after
+
+    def labels(self, texts: list[str | None], block: int = BLOCK_CHARS) -> Iterator[np.ndarray]:
+        """The language number of every word, text by text. A text longer than a
+        block is scored in pieces, each going on from the scores of the last."""
+        for some in blocks(texts, block):
+            total = np.zeros((len(some), len(self.languages)))
+            if len(some) > 1 or len(some[0] or "") <= block:
+                came_from, counts, total = self.forward(some, total)
+                labels, _ = backward(came_from, counts, total.argmax(axis=1))
+                yield from np.split(labels, np.cumsum(counts)[:-1])
+                continue
+            steps = []
+            for piece in pieces(some[0], block):
+                came_from, counts, total = self.forward([piece], total)
+                steps.append((came_from, counts))
+            state, found = total.argmax(axis=1), []
+            for came_from, counts in reversed(steps):
+                labels, state = backward(came_from, counts, state)
+                found.append(labels)
+            yield np.concatenate(found[::-1])
+
+
+def _active(lengths: np.ndarray) -> np.ndarray:
+    """How many texts, the longest first, have a first, second, ... word."""
+    return np.searchsorted(-lengths, -np.arange(1, lengths.max(initial=0) + 1), "right")
+
+
+def backward(came_from: np.ndarray, counts: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every word's language from that of each text's ``last`` word, and the
+    language before each text."""
+    begins, order = np.cumsum(counts) - counts, np.argsort(-counts, kind="stable")
+    begins, active = begins[order], _active(counts[order])
+    labels = np.empty(len(came_from), np.uint8)
+    current = last[order]
+    for step in range(len(active) - 1, -1, -1):
+        n = active[step]
+        at = begins[:n] + step
+        labels[at] = current[:n]
+        current[:n] = came_from[at, current[:n]]
+    before = np.empty_like(current)
+    before[order] = current
+    return labels, before
 
 
 def train(docs: DataFrame, sample: int = 20_000) -> Model:
@@ -116,11 +181,12 @@ def train(docs: DataFrame, sample: int = 20_000) -> Model:
         totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                triples, begins, scripts, _ = _letters(list(texts))
-                letters = np.diff(np.append(begins, len(triples)))
                 a, b = totals.setdefault(lang, (np.zeros(FEATURES, np.int64), np.zeros(len(SCRIPT_NAMES), np.int64)))
-                a += np.bincount(triples, minlength=FEATURES)
-                b += np.bincount(scripts, letters, len(SCRIPT_NAMES)).astype(np.int64)
+                for block in blocks((piece for text in texts for piece in pieces(text, BLOCK_CHARS)), BLOCK_CHARS):
+                    triples, begins, scripts, _ = _letters(block)
+                    letters = np.diff(np.append(begins, len(triples)))
+                    a += np.bincount(triples, minlength=FEATURES)
+                    b += np.bincount(scripts, letters, len(SCRIPT_NAMES)).astype(np.int64)
         for lang, (a, b) in totals.items():
             both = np.concatenate((a, b))
             at = np.flatnonzero(both)
@@ -146,6 +212,7 @@ def train(docs: DataFrame, sample: int = 20_000) -> Model:
 
 def spans(labels: np.ndarray) -> list[tuple[int, int, int]]:
     """Runs of equal labels as (first word, end, label)."""
+    labels = labels.astype(int)
     bounds = np.flatnonzero(np.diff(labels, prepend=-1, append=-1)) if len(labels) else []
     return [(int(a), int(b), int(labels[a])) for a, b in zip(bounds, bounds[1:])]
 
@@ -163,10 +230,9 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     def identified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = list(batch["text"]) if model.languages else [None] * len(batch)
-            labels, counts = model.labels(texts) if model.languages else (np.empty(0, int), np.zeros(len(batch), int))
             rows = []
-            for doc_id, own in zip(batch["doc_id"], np.split(labels.astype(int), np.cumsum(counts)[:-1])):
+            labels = model.labels(list(batch["text"])) if model.languages else [np.empty(0, int)] * len(batch)
+            for doc_id, own in zip(batch["doc_id"], labels):
                 shares = np.bincount(own, minlength=1) / max(1, len(own))
                 best = int(shares.argmax()) if len(own) else len(names) - 1
                 found = [{"start": a, "stop": b, "lang": names[c]} for a, b, c in spans(own)]

@@ -4,6 +4,7 @@ made-up rows with nulls, empty and repeated texts."""
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -111,6 +112,19 @@ def test_toxic_words_are_learned_with_gaps():
     assert toxicity.words_of("a g r u z z b o k !") >= {"agruzzbok!"} or "gruzzbok" in toxicity.words_of("so g r u z z b o k now")
 
 
+def test_languages_do_not_depend_on_the_size_of_blocks():
+    # Made-up letter statistics: "a" to "m" lean to one language, the rest to the other.
+    letters = np.random.default_rng(1).normal(-9, 2, (language.FEATURES, 2)).astype(np.float32)
+    model = language.Model(["x", "y"], letters, np.ones((len(language.SCRIPT_NAMES), 2), bool))
+    rng = random.Random(2)
+    words = lambda n: " ".join("".join(rng.choices("abmnyzéж", k=rng.randrange(1, 9))) for _ in range(n))
+    texts = [words(n) for n in (900, 3, 0, 250, 1, 40)] + [None, "... 1"]
+    whole = [x.tolist() for x in model.labels(texts)]
+    assert [len(x) for x in whole] == [900, 3, 0, 250, 1, 40, 0, 0] and {0, 1} == set(whole[0])
+    for size in (60, 500, 3000):
+        assert [x.tolist() for x in model.labels(texts, size)] == whole
+
+
 def test_mixed_languages_are_told_apart(spark):
     texts = ["the house and the garden with that", "der garten und das haus nicht schon"] * 20
     docs = documents(spark, texts[::2], "en").union(documents(spark, texts[1::2], "de"))
