@@ -52,12 +52,12 @@ def attach_airport(df: DataFrame, airports: DataFrame) -> DataFrame:
     return df.join(airports.select("wban", "airport_id"), "wban")
 
 
-def clean_weather_tokens(df: DataFrame) -> DataFrame:
+def clean_weather_tokens(df: DataFrame, *keep: str) -> DataFrame:
     """Split the time and turn the text measures into values.
 
     Output: wban, obs_date, hour, minute, temp_c, sky, visibility, wind_speed
     (int, -1 for variable), weather_type, precip, plus ``airport_id`` first when
-    the input has it."""
+    the input has it, and the columns named in ``keep``."""
     lead = ["airport_id"] if "airport_id" in df.columns else []
     return df.select(
         *lead,
@@ -71,6 +71,7 @@ def clean_weather_tokens(df: DataFrame) -> DataFrame:
         wind_speed_value("wind_speed").alias("wind_speed"),
         weather_type_clean("weather_type").alias("weather_type"),
         precip_value("hourly_precip").alias("precip"),
+        *keep,
     )
 
 

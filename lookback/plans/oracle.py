@@ -488,6 +488,56 @@ WHERE a.dep_ts IS NOT NULL AND b.arr_ts IS NOT NULL
 GROUP BY ALL""",
 )
 
+TEMPERATURES_FROM_SIMILAR_AIRPORTS = f"""
+WITH weather AS ({HOURLY_WEATHER}),
+placed AS (SELECT w.airport_id, s.time_zone, w.obs_ts, w.temp_c FROM weather w JOIN airport_stations s USING (airport_id)),
+pairs AS (
+  SELECT a.airport_id, b.airport_id AS donor_id, round(corr(a.temp_c, b.temp_c), 6) AS correlation,
+         avg(a.temp_c) - avg(b.temp_c) AS shift
+  FROM placed a JOIN placed b ON a.time_zone = b.time_zone AND a.obs_ts = b.obs_ts AND a.airport_id <> b.airport_id
+  GROUP BY ALL
+  HAVING count(*) >= 168 AND min(a.temp_c) < max(a.temp_c) AND min(b.temp_c) < max(b.temp_c)),
+missing AS (
+  SELECT airport_id, unnest(generate_series(min(obs_ts), max(obs_ts), INTERVAL 1 HOUR)) AS obs_ts FROM weather GROUP BY airport_id
+  EXCEPT SELECT airport_id, obs_ts FROM weather)
+SELECT m.airport_id, m.obs_ts, d.donor_id, d.correlation, d.temp_c
+FROM missing m LEFT JOIN (
+  SELECT m.airport_id, m.obs_ts, p.donor_id, p.correlation, w.temp_c + p.shift AS temp_c
+  FROM missing m JOIN pairs p USING (airport_id) JOIN weather w ON w.airport_id = p.donor_id AND w.obs_ts = m.obs_ts
+  WHERE p.correlation > 0
+  QUALIFY row_number() OVER (PARTITION BY m.airport_id, m.obs_ts ORDER BY p.correlation DESC, p.donor_id) = 1) d
+USING (airport_id, obs_ts)"""
+_READING_MINUTE = (
+    "try_strptime(printf('%08d%04d', w.obs_date, w.obs_time), '%Y%m%d%H%M')"
+)
+BAD_WEATHER_BEFORE_DEPARTURE = f"""
+WITH readings AS (
+  SELECT wban, {_READING_MINUTE} AS obs_ts, {_num('visibility')} AS visibility, {WTYPE_SQL.format(c='weather_type')} AS weather_type
+  FROM weather_readings w),
+leaving AS (
+  SELECT f.*, s.wban, CAST(fl_date AS TIMESTAMP) + to_minutes(CAST(crs_dep_time // 100 * 60 + crs_dep_time % 100 AS BIGINT)) AS dep_ts
+  FROM flight_records f JOIN airport_stations s ON s.airport_id = f.origin_airport_id
+  WHERE crs_dep_time // 100 BETWEEN 0 AND 23 AND crs_dep_time % 100 BETWEEN 0 AND 59)
+SELECT DISTINCT op_carrier, op_carrier_fl_num, origin_airport_id AS origin_id, dest_airport_id AS dest_id, dep_ts,
+       obs_ts, visibility, weather_type
+FROM leaving l JOIN readings r ON l.wban = r.wban AND r.obs_ts BETWEEN l.dep_ts - INTERVAL 2 HOUR AND l.dep_ts
+WHERE visibility < 3 OR regexp_matches(weather_type, 'RA|SN|FZ')"""
+_SENSORS = {
+    "temp_c": _num("dry_bulb_celsius"), "visibility": _num("visibility"),
+    "wind_speed": WIND_SQL.format(c="wind_speed"), "precip": PRECIP_SQL.format(c="hourly_precip"),
+}
+SENSORS_WITHOUT_VALUES = f"""
+WITH timed AS (SELECT *, {_READING_MINUTE} AS obs_ts FROM weather_readings w),
+given AS (
+  {" UNION ALL ".join(f"SELECT DISTINCT wban, '{m}' AS measure, obs_ts FROM timed WHERE obs_ts IS NOT NULL AND ({sql}) IS NOT NULL" for m, sql in _SENSORS.items())}),
+gaps AS (SELECT *, lead(obs_ts) OVER (PARTITION BY wban, measure ORDER BY obs_ts) AS recovered_ts FROM given),
+outages AS (
+  SELECT * FROM gaps
+  WHERE coalesce(recovered_ts, (SELECT max(obs_ts) FROM timed)) > obs_ts + INTERVAL 180 MINUTE)
+SELECT o.wban, o.measure, o.obs_ts AS last_ts, o.recovered_ts, count(DISTINCT t.obs_ts) AS empty_minutes
+FROM outages o LEFT JOIN timed t ON t.wban = o.wban AND t.obs_ts > o.obs_ts AND t.obs_ts < coalesce(o.recovered_ts, TIMESTAMP '9999-01-01')
+GROUP BY ALL"""
+
 # -- data quality ----------------------------------------------------------
 
 FLIGHT_REASON_STEPS = f"""
@@ -705,5 +755,8 @@ def oracle_queries() -> dict[str, str]:
         "stream_late_departures_hourly": LATE_DEPARTURES_BY_HOUR,
         "weather_known_at_departure": LATEST_WEATHER_AT_DEPARTURE,
         "missed_connections": CONNECTIONS_LOST_TO_DELAYS,
+        "fill_outages_from_similar_airports": TEMPERATURES_FROM_SIMILAR_AIRPORTS,
+        "stream_departure_weather_alerts": BAD_WEATHER_BEFORE_DEPARTURE,
+        "stream_sensor_outages": SENSORS_WITHOUT_VALUES,
         "stream_flight_validation": STREAM_QUARANTINE,
     }

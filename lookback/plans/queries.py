@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lookback.operators import connections as cn
 from lookback.operators import delay_summaries as ds
+from lookback.operators import drift as dr
 from lookback.operators import encoding as enc
 from lookback.operators import features as ft
 from lookback.operators import flights as fl
@@ -25,6 +26,7 @@ from lookback.operators import model as md
 from lookback.operators import quality as qa
 from lookback.operators import reports as rp
 from lookback.operators import sampling as sp
+from lookback.operators import similar as sm
 from lookback.operators import temporal as tp
 from lookback.operators import weather as wx
 from lookback.functions import tokens as tk
@@ -260,6 +262,14 @@ def fill_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.fill_weather_gaps(_prep(spark, data_dir).weather)
 
 
+def fill_outages_from_similar_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperatures of missing hours, estimated from the most similar airport."""
+    prep = _prep(spark, data_dir)
+    weather = checkpointed(spark, prep.weather, "hourly-weather")
+    missing = rp.fill_weather_gaps(weather).where("age_hours > 0")
+    return sm.fill_from_similar(weather, missing, sm.similar_airports(weather, prep.stations))
+
+
 def weather_disruption_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = _prep(spark, data_dir)
     scheduled = fl.dedup_flights(fl.fill_missing_delays(prep.flights_raw).drop(BLANK_FLIGHT_COLUMN))
@@ -344,6 +354,15 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.feature_table(_prep(spark, data_dir).joined)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features differ in the latest week from all earlier days."""
+    table = checkpointed(spark, ft.feature_table(_prep(spark, data_dir).joined, keep_flight=True), "features")
+    date = F.to_date(f"{ft.FLIGHT}.dep_ts")
+    latest = table.agg(F.max(date)).first()[0]
+    recent = F.coalesce(date > F.date_sub(F.lit(latest), fc.RECENT_DAYS), F.lit(False))
+    return dr.feature_drift(table.withColumn(ft.FLIGHT, recent), ft.FLIGHT)
+
+
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.index_categories(ft.feature_table(_prep(spark, data_dir).joined))
 

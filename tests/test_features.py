@@ -6,8 +6,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
+
 from lookback.functions.timeparts import week_of_month_day
 from lookback.operators import features as ft
+from lookback.operators.drift import feature_drift
 from lookback.plans.preparation import Preparation
 
 
@@ -60,3 +63,15 @@ def test_feature_table_values(joined):
     assert f.wd_05h_hour == first.wd_05h.obs_ts.hour
     assert f.label == (1 if first.delay_min >= 15 else 0)
     assert table.columns[:7] == ["origin_id", "dest_id", "dep_hour", "arr_hour", "dep_year", "arr_year", "label"]
+
+
+def test_drift_against_counting_shares(spark):
+    nan = float("nan")
+    rows = [(True, "a", 1.0, None), (True, "b", 2.0, None), (True, None, nan, 1), (False, "a", 1.0, 1), (False, "a", 3.0, 2), (False, "c", 3.0, 2)]
+    table = spark.createDataFrame(rows, "recent boolean, text string, number double, partly int")
+    table = table.withColumn("same", F.lit(7))
+    got = {r["column_name"]: r["distance"] for r in feature_drift(table, "recent").collect()}
+    # text: shares 1/2, 1/2, 0 and 2/3, 0, 1/3; number: at most 2.0 all against a third.
+    assert got == pytest.approx({"text": 0.5, "number": 2 / 3, "partly": 2 / 3, "same": 0.0})
+    empty = {r["column_name"]: r["distance"] for r in feature_drift(table.where("recent"), "recent").collect()}
+    assert set(empty.values()) == {None}
