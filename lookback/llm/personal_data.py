@@ -31,6 +31,8 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 KINDS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
+# Kinds that only the labelers and the classifier find.
+OTHER_KINDS = ("identity", "secret")
 
 # What else may be personal: keys and tokens, local phone numbers, identity
 # numbers, and addresses with the signs spelled out. Keys may have any length and
@@ -52,6 +54,8 @@ GAZETTEER = r"^(?:AKIA|ASIA|ghp_|gho_|github_pat_|sk-|pk-|xox[abp]-|eyJ)|[\])] ?
 CUES = r"(?i)(?:token|secret|password|passwd|pwd|api.?key|access.?key|ssn|social|phone|tel|call|mobile|mail|contact)[^A-Za-z]{0,6}$"
 CONTEXT = 24
 LABELERS = ("pattern", "gazetteer", "context")
+# Spans that are placed or compared together.
+BLOCK = 128
 
 
 # A text without this character has no match of the kind.
@@ -67,24 +71,43 @@ def matched(text: F.Column, kind: str, pattern: str) -> F.Column:
     return F.when(F.contains(text, F.lit(NEEDS[kind])), both) if kind in NEEDS else both
 
 
-def located(found: F.Column) -> F.Column:
-    """The matches, left to right, as (start, stop, value) in code points."""
-    sizes = F.zip_with(found["gaps"], found["values"], lambda g, v: F.struct(F.char_length(g).alias("gap"), v.alias("value")))
-    start = lambda spans, m: F.coalesce(F.get(spans, F.size(spans) - 1)["stop"], F.lit(0)) + m["gap"]
-    step = lambda spans, m: F.concat(
-        spans,
-        F.array(
-            F.struct(
-                start(spans, m).alias("start"),
-                (start(spans, m) + F.char_length(m["value"])).alias("stop"),
-                m["value"].alias("value"),
-            )
-        ),
+def sized(found: F.Column) -> F.Column:
+    """Each match with the length and the end of the text since the one before."""
+    sizes = F.zip_with(
+        found["gaps"],
+        found["values"],
+        lambda g, v: F.struct(F.char_length(g).alias("gap"), v.alias("value"), F.right(g, F.lit(CONTEXT)).alias("before")),
     )
-    none = F.array().cast("array<struct<start:int,stop:int,value:string>>")
     # The last gap has no match after it.
-    placed = F.aggregate(F.slice(sizes, F.lit(1), F.size(found["values"])), none, step)
-    return F.when(F.size(found["values"]) > 0, placed).otherwise(none)
+    return F.when(F.size(found["values"]) > 0, F.slice(sizes, F.lit(1), F.size(found["values"])))
+
+
+def located(blocks: F.Column) -> F.Column:
+    """The matches, left to right, as (start, stop, value, before) in code points, from
+    ``sized`` ones in blocks: an array that grows match by match is copied for
+    each of them, so no such array may become long."""
+    length = lambda block: F.aggregate(block, F.lit(0), lambda n, m: n + m["gap"] + F.char_length(m["value"]))
+    last = lambda values: F.get(values, F.size(values) - 1)
+    begins = F.aggregate(blocks, F.array(F.lit(0)), lambda a, block: F.concat(a, F.array(last(a) + length(block))))
+    none = F.array().cast("array<struct<start:int,stop:int,value:string,before:string>>")
+
+    def placed(block: F.Column, begin: F.Column) -> F.Column:
+        start = lambda spans, m: F.coalesce(last(spans)["stop"], begin) + m["gap"]
+        span = lambda spans, m: F.struct(
+            start(spans, m).alias("start"), (start(spans, m) + F.char_length(m["value"])).alias("stop"), m["value"], m["before"]
+        )
+        return F.aggregate(block, none, lambda spans, m: F.concat(spans, F.array(span(spans, m))))
+
+    # There is one begin more than there are blocks.
+    spans = F.flatten(F.zip_with(blocks, F.slice(begins, F.lit(1), F.size(blocks)), placed))
+    return F.coalesce(spans, none)
+
+
+def in_blocks(values: F.Column) -> F.Column:
+    """A non-empty array as an array of arrays of at most ``BLOCK`` values. Give it
+    a column, not an expression, which would be computed anew for every block."""
+    numbers = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int"))
+    return F.when(F.size(values) > 0, F.transform(numbers, lambda i: F.slice(values, i * BLOCK + 1, F.lit(BLOCK))))
 
 
 def _digits(value: F.Column) -> F.Column:
@@ -198,23 +221,31 @@ def find(spark: SparkSession, docs: DataFrame) -> DataFrame:
         .when(value(m).rlike(r"^[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}$"), "phone")
         .otherwise("secret")
     )
-    before = lambda m: F.substring(
-        F.col("body"), F.greatest(m["start"] - CONTEXT, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT))
+    overlap = lambda a, b: (a["start"] < b["stop"]) & (b["start"] < a["stop"])
+    # Sorted spans in blocks with their bounds, so that a candidate meets few of them.
+    bounded = lambda block: F.struct(
+        F.get(block, F.lit(0))["start"].alias("start"), F.array_max(F.transform(block, lambda b: b["stop"])).alias("stop"), block.alias("spans")
     )
-    apart = lambda m: ~F.exists(
-        F.concat(*[F.col(k) for k in KINDS]), lambda b: (b["start"] < m["stop"]) & (m["start"] < b["stop"])
+    certain = F.array_sort(F.concat(*[F.transform(k, lambda b: F.struct(b["start"], b["stop"])) for k in KINDS]))
+    # Two uses of the column keep Spark from computing it anew for each candidate.
+    apart = lambda m: F.col("certain").isNull() | ~F.exists(
+        "certain", lambda block: overlap(block, m) & F.exists(block["spans"], lambda b: overlap(b, m))
     )
     found = checkpointed(
         spark,
         docs.select("doc_id", text.alias("body"))
         .select("doc_id", "body", *[matched(F.col("body"), k, p).alias(k) for k, p in patterns.items()])
+        .select("doc_id", "body", *[sized(F.col(k)).alias(k) for k in patterns])
+        .select("doc_id", "body", *[in_blocks(F.col(k)).alias(k) for k in patterns])
         .select("doc_id", "body", *[_checked(k, located(F.col(k))).alias(k) for k in patterns])
+        .withColumn("spans", F.when(F.size("wide") > 0, certain))
+        .withColumn("certain", F.when(F.size("spans") > 0, F.transform(in_blocks(F.col("spans")), bounded)))
         .select(
             "doc_id",
-            *KINDS,
+            *[F.transform(k, lambda m: F.struct(m["start"], m["stop"], m["value"])).alias(k) for k in KINDS],
             F.transform(
                 F.filter("wide", apart),
-                lambda m: F.struct(m["start"], m["stop"], m["value"], kind_of(m).alias("kind"), before(m).alias("before")),
+                lambda m: F.struct(m["start"], m["stop"], m["value"], kind_of(m).alias("kind"), m["before"]),
             ).alias("candidates"),
         ),
         "personal-data",

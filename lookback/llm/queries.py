@@ -100,21 +100,23 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = personal_data.find(spark, _table(spark, data_dir, "documents"))
 
-    def places(spans: str, kind: str | None = None) -> F.Column:
-        return F.transform(
-            spans,
-            lambda m: F.concat_ws(
-                ":", F.lit(kind) if kind else m["kind"], m["start"].cast("string"), m["stop"].cast("string")
-            ),
-        )
-
-    base = F.concat(*[places(kind, kind) for kind in personal_data.KINDS])
-    others = places("others")
+    def places(spans: F.Column, kind: str) -> F.Column:
+        return F.transform(spans, lambda m: F.concat_ws(":", F.lit(kind), m["start"].cast("string"), m["stop"].cast("string")))
+
+    def all_places(kind: str) -> F.Column:
+        place = lambda m: F.struct(m["start"], m["stop"])
+        spans = F.transform(F.filter("others", lambda m: m["kind"] == kind), place)
+        if kind in personal_data.KINDS:
+            spans = F.array_sort(F.concat(F.transform(kind, place), spans))
+        return places(spans, kind)
+
+    base = F.concat(*[places(F.col(kind), kind) for kind in personal_data.KINDS])
+    everything = F.concat(*[all_places(kind) for kind in (*personal_data.KINDS, *personal_data.OTHER_KINDS)])
     return found.select(
         "doc_id",
         *[F.size(k).cast("bigint").alias(f"n_{k}") for k in personal_data.KINDS],
         F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
-        F.array_join(F.concat(base, others), ",").alias("spans"),
+        F.array_join(everything, ",").alias("spans"),
     )
 
 

@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 
 from lookback.llm import (
-    bpe, decontamination, exact_dedup, language, line_runs, personal_data, repeats, simhash, toxicity, webtext,
+    bpe, decontamination, exact_dedup, language, line_runs, personal_data, queries, repeats, simhash, toxicity, webtext,
 )
+from lookback.plans.storage import run_folder
 
 SCHEMA = "doc_id bigint, text string, lang string, hash string, n int"
 PASSAGE = " ".join(f"word{i}" for i in range(60))
@@ -144,6 +145,20 @@ def test_personal_data(spark):
     assert got[2].email == got[3].card == []
 
 
+def test_many_matches_are_placed_and_listed_in_order(spark):
+    # Made-up addresses and keys; more than fit in one block.
+    parts = [f"é user{i}@mail.example secret={i}Abcdefgh{i}KLMNOPQ 415-555-{i:04}" for i in range(400)]
+    text = "+1 (555) 123-4567 " + " ".join(parts)
+    data_dir = run_folder(spark, "personal")
+    documents(spark, [text, None]).write.parquet(f"{data_dir}/documents.parquet")
+    got = by_id(queries.personal_data_spans(spark, data_dir))
+    spans = [(kind, int(a), int(b)) for kind, a, b in (s.split(":") for s in got[0].spans.split(","))]
+    kinds = ["email", "ip", "card", "phone", "identity", "secret"]
+    assert spans == sorted(spans, key=lambda s: (kinds.index(s[0]), s[1])) and got[1].spans == ""
+    assert [text[a:b] for kind, a, b in spans if kind == "email"] == [f"user{i}@mail.example" for i in range(400)]
+    assert ("phone", 0, 17) in spans and got[0].n_phone == 1 and sum(s[0] == "secret" for s in spans) == 400
+
+
 def test_long_keys_and_keys_with_slashes_are_found(spark):
     # Made-up keys of random characters.
     rng = np.random.default_rng(4)
