@@ -1,8 +1,10 @@
 """Main text of web pages by removing site templates.
 
-Every element's subtree is hashed by its tag and text. Spark counts, per host,
-on how many pages a subtree stands; one that recurs on many pages of its host is
-part of the site's template and is deleted. What remains is read by structure:
+Every box of a page (an element that holds others, not a heading, a paragraph or
+a word of one) is hashed by its place, its text and the elements in it. Spark
+counts, per host, on how many different pages a box stands; one that recurs on many
+pages of its host is part of the site's template and is deleted, unless it holds
+most of the page's text. Copies of a page count once. What remains is read by structure:
 menus, notices, adverts, forms and the like are left out by their tags, roles and
 class names, and if the page marks its article, only that is kept, whatever the
 elements around it are called.
@@ -45,6 +47,8 @@ BLOCK = set(
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CLOSES |= {"option": {"option"}} | {t: {"p"} for t in BLOCK - set("li dt dd tr td th caption tbody thead tfoot".split())}
 SCOPES = set("table ul ol dl div article section main body html nav aside footer header form button".split())
+# Blocks of running text, which are only deleted with a box around them.
+PROSE = set("h1 h2 h3 h4 h5 h6 p li dt dd td th tr caption figcaption legend summary blockquote pre hr body html".split())
 MAIN = {"article", "main"}
 DROPPED = set(
     "head nav footer aside form button select option dialog menu template object embed svg canvas audio video map".split()
@@ -95,21 +99,34 @@ def _is_named_so(tag: str, attributes: dict[str, str], in_main: bool) -> bool:
     return False
 
 
+class Subtree:
+    """A running hash of an open element and the length of its text."""
+
+    def __init__(self, path: str):
+        self.path, self.digest, self.size = xxhash.xxh64_hexdigest(path), xxhash.xxh64(path), 0
+
+    def add(self, content: str, size: int) -> None:
+        self.digest.update(content)
+        self.digest.update("\0")
+        self.size += size
+
+
 class Page:
     """Reads a page's markup once: ``pieces`` are its texts in order, ``None``
-    at the bounds of blocks; ``subtrees`` the hashes of elements outside the
-    marked article. Subtrees in ``templates`` are deleted as they close."""
+    at the bounds of blocks; ``subtrees`` the hashes of boxes outside the
+    marked article that hold at most half of all text. Subtrees in ``templates`` are deleted as they close."""
 
     def __init__(self, html: str | None, templates: frozenset[int] = frozenset()):
         self.pieces: list[tuple[str, int | None] | None] = []
-        self.subtrees: set[int] = set()
+        self._sizes: dict[int, int] = {}
         self._templates = templates
-        # Open elements: tag, first piece, first of all texts, dropped, in which
+        # Open elements: tag, first piece, subtree, dropped, in which
         # article, dropped for good, and how many elements down to here are named
         # as something else. An article is known by that number where it starts.
-        self._open: list[tuple[str, int, int, bool, int | None, bool, int]] = [("", 0, 0, False, None, False, 0)]
-        self._texts: list[str] = []
+        self._open: list[tuple[str, int, Subtree, bool, int | None, bool, int]] = [("", 0, Subtree(""), False, None, False, 0)]
         self._read(html or "")
+        half = self._open[0][2].size / 2
+        self.subtrees = {subtree for subtree, size in self._sizes.items() if size <= half}
 
     def _read(self, html: str) -> None:
         at = 0
@@ -133,7 +150,7 @@ class Page:
 
     def _text(self, text: str) -> None:
         if text and not text.isspace():
-            self._texts.append(text)
+            self._open[-1][2].add(text, len(text))
             if not self._open[-1][3]:
                 self.pieces.append((text, self._open[-1][4]))
         elif text:
@@ -164,7 +181,7 @@ class Page:
             dropped, article = False, names
         else:
             dropped = dropped or gone or named
-        self._open.append((tag, len(self.pieces), len(self._texts), dropped, article, gone, names))
+        self._open.append((tag, len(self.pieces), Subtree(f"{self._open[-1][2].path}/{tag}"), dropped, article, gone, names))
 
     def _end(self, tag: str) -> None:
         for depth in range(len(self._open) - 1, 0, -1):
@@ -174,13 +191,14 @@ class Page:
 
     def _close_to(self, depth: int) -> None:
         while len(self._open) > depth:
-            tag, piece, text, _, article, _, _ = self._open.pop()
-            if article is None and text < len(self._texts) and tag not in ("html", "body"):
-                content = "\0".join([tag, *self._texts[text:]])
-                subtree = xxhash.xxh64_intdigest(content) - (1 << 63)
-                self.subtrees.add(subtree)
-                if subtree in self._templates:
-                    del self.pieces[piece:]
+            tag, piece, subtree, _, article, _, _ = self._open.pop()
+            if subtree.size:
+                number = subtree.digest.intdigest() - (1 << 63)
+                self._open[-1][2].add(f"{tag}{number}", subtree.size)
+                if article is None and tag in BLOCK - PROSE:
+                    self._sizes[number] = subtree.size
+                    if number in self._templates:
+                        del self.pieces[piece:]
             if tag in BLOCK:
                 self.pieces.append(None)
 
@@ -211,18 +229,20 @@ def template_subtrees(spark: SparkSession, pages: DataFrame) -> DataFrame:
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [sorted(Page(h).subtrees) for h in batch["html"]]
-            yield pd.DataFrame({"page_id": batch["page_id"], "host": batch["host"], "subtrees": found})
+            content = [xxhash.xxh64_intdigest(h or "") - (1 << 63) for h in batch["html"]]
+            yield pd.DataFrame({"page_id": batch["page_id"], "host": batch["host"], "content": content, "subtrees": found})
 
     hashes = checkpointed(
         spark,
         pages.select("page_id", host_of(F.col("url")).alias("host"), "html").mapInPandas(
-            hashed, f"page_id {kind}, host string, subtrees array<bigint>"
+            hashed, f"page_id {kind}, host string, content bigint, subtrees array<bigint>"
         ),
         "page-subtrees",
     )
-    sizes = hashes.groupBy("host").agg(F.count("*").alias("pages"))
+    different = hashes.dropDuplicates(["host", "content"])
+    sizes = different.groupBy("host").agg(F.count("*").alias("pages"))
     each = hashes.select("page_id", "host", F.explode("subtrees").alias("subtree"))
-    counts = each.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES)
+    counts = different.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES)
     recurring = checkpointed(
         spark, counts.join(sizes, "host").where(F.col("n") >= F.least(F.lit(MANY_PAGES), MIN_SHARE * F.col("pages"))).select("host", "subtree"), "templates"
     )
