@@ -3,8 +3,8 @@
 Every box of a page (an element that holds others, not a heading, a paragraph or
 a word of one) is hashed by its place, its text and the elements in it. Spark
 counts, per host, on how many different pages a box stands; one that recurs on many
-pages of its host is part of the site's template and is deleted, unless it holds
-most of the page's text. Copies of a page count once. What remains is read by structure:
+pages of its host is part of the site's template and is deleted. Copies of a page
+count once. What remains is read by structure:
 menus, notices, adverts, forms and the like are left out by their tags, roles and
 class names, and if the page marks its article, only that is kept, whatever the
 elements around it are called.
@@ -100,33 +100,31 @@ def _is_named_so(tag: str, attributes: dict[str, str], in_main: bool) -> bool:
 
 
 class Subtree:
-    """A running hash of an open element and the length of its text."""
+    """A running hash of an open element, and whether it has any text."""
 
     def __init__(self, path: str):
-        self.path, self.digest, self.size = xxhash.xxh64_hexdigest(path), xxhash.xxh64(path), 0
+        self.path, self.digest, self.filled = xxhash.xxh64_hexdigest(path), xxhash.xxh64(path), False
 
-    def add(self, content: str, size: int) -> None:
+    def add(self, content: str) -> None:
         self.digest.update(content)
         self.digest.update("\0")
-        self.size += size
+        self.filled = True
 
 
 class Page:
     """Reads a page's markup once: ``pieces`` are its texts in order, ``None``
     at the bounds of blocks; ``subtrees`` the hashes of boxes outside the
-    marked article that hold at most half of all text. Subtrees in ``templates`` are deleted as they close."""
+    marked article. Subtrees in ``templates`` are deleted as they close."""
 
     def __init__(self, html: str | None, templates: frozenset[int] = frozenset()):
         self.pieces: list[tuple[str, int | None] | None] = []
-        self._sizes: dict[int, int] = {}
+        self.subtrees: set[int] = set()
         self._templates = templates
         # Open elements: tag, first piece, subtree, dropped, in which
         # article, dropped for good, and how many elements down to here are named
         # as something else. An article is known by that number where it starts.
         self._open: list[tuple[str, int, Subtree, bool, int | None, bool, int]] = [("", 0, Subtree(""), False, None, False, 0)]
         self._read(html or "")
-        half = self._open[0][2].size / 2
-        self.subtrees = {subtree for subtree, size in self._sizes.items() if size <= half}
 
     def _read(self, html: str) -> None:
         at = 0
@@ -150,7 +148,7 @@ class Page:
 
     def _text(self, text: str) -> None:
         if text and not text.isspace():
-            self._open[-1][2].add(text, len(text))
+            self._open[-1][2].add(text)
             if not self._open[-1][3]:
                 self.pieces.append((text, self._open[-1][4]))
         elif text:
@@ -192,11 +190,11 @@ class Page:
     def _close_to(self, depth: int) -> None:
         while len(self._open) > depth:
             tag, piece, subtree, _, article, _, _ = self._open.pop()
-            if subtree.size:
+            if subtree.filled:
                 number = subtree.digest.intdigest() - (1 << 63)
-                self._open[-1][2].add(f"{tag}{number}", subtree.size)
+                self._open[-1][2].add(f"{tag}{number}")
                 if article is None and tag in BLOCK - PROSE:
-                    self._sizes[number] = subtree.size
+                    self.subtrees.add(number)
                     if number in self._templates:
                         del self.pieces[piece:]
             if tag in BLOCK:
