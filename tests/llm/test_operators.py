@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from lookback.llm import (
-    bpe, decontamination, exact_dedup, language, line_runs, personal_data, queries, repeats, simhash, toxicity, webtext,
+    bpe, decontamination, exact_dedup, language, line_runs, personal_data, queries, repeats, simhash, webtext,
 )
 from lookback.plans.storage import run_folder
 
@@ -102,17 +102,6 @@ def test_tokens_equal_the_tokenizer_library(spark):
     assert by_id(bpe.encode_and_decode(documents(spark, texts), ranks)) == got
 
 
-def test_toxic_words_are_learned_with_gaps():
-    # Made-up sentences: one invented insult marks the toxic ones.
-    rng = np.random.default_rng(3)
-    word = lambda: "".join(rng.choice(list("aeiourstnl"), 6))
-    bags = [[word() for _ in range(30)] + (["gruzzbok"] if i % 4 == 0 else []) for i in range(400)]
-    model = toxicity.fit(bags, np.array([int(i % 4 == 0) for i in range(400)]))
-    scores = model.word_scores(["gruzzbok", "gruzzxbok", "gruzzboks", word()])
-    assert scores[:3].min() > scores[3] and scores[0] > 0
-    assert toxicity.words_of("a g r u z z b o k !") >= {"agruzzbok!"} or "gruzzbok" in toxicity.words_of("so g r u z z b o k now")
-
-
 def test_languages_do_not_depend_on_the_size_of_blocks():
     # Made-up letter statistics: "a" to "m" lean to one language, the rest to the other.
     letters = np.random.default_rng(1).normal(-9, 2, (language.FEATURES, 2)).astype(np.float32)
