@@ -28,9 +28,11 @@ from lookback.plans.storage import checkpointed
 LENGTH = 200
 # Substrings of this many bytes are hashed to file the strings.
 GRAM = 32
-# Bits of the table of repeated hashes that every task gets (16 MB). Chance hits
-# only add work, they never lose a repeat.
-FILTER_BITS = 1 << 27
+# The table of repeated hashes that every task gets has this many bits for each, within
+# these limits (128 KB and 256 MB). Chance hits only add work, they never lose a repeat.
+BITS_EACH = 32
+FEWEST_BITS = 1 << 20
+MOST_BITS = 1 << 31
 # Bytes examined at a time, and bytes whose suffixes are sorted together.
 CHUNK = 1 << 20
 BLOCK = 1 << 20
@@ -170,7 +172,7 @@ def _filed(docs: DataFrame, length: int, wanted: np.ndarray | None) -> DataFrame
             for doc_id, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"]):
                 data = (text or "").encode()
                 file, first, count, _ = files_of(np.frombuffer(data, np.uint8), length)
-                bit = file % FILTER_BITS
+                bit = file % (8 * len(wanted))
                 kept = np.flatnonzero(wanted[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
                 for f, at, n in zip(file[kept].tolist(), first[kept].tolist(), count[kept].tolist()):
                     rows.append((doc_id, text_hash, f, at, data[at : at + n + length - 1]))
@@ -186,14 +188,18 @@ def _filed(docs: DataFrame, length: int, wanted: np.ndarray | None) -> DataFrame
     return keyed.mapInPandas(pieces, f"doc_id {kind}, text_hash bigint, file bigint, first bigint, piece binary")
 
 
-def _filter(used: DataFrame) -> np.ndarray:
-    """A bit table of the files that are used more than once."""
-    bit = F.col("file") % FILTER_BITS
-    repeated = used.groupBy("file").agg(F.sum("n").alias("n")).where("n > 1").select(bit.alias("bit"))
-    parts = repeated.groupBy(F.call_function("bitmap_bucket_number", F.col("bit") + 1).alias("bucket")).agg(
-        F.call_function("bitmap_construct_agg", F.call_function("bitmap_bit_position", F.col("bit") + 1)).alias("bits")
+def _filter(spark: SparkSession, used: DataFrame) -> np.ndarray:
+    """A bit table of the files that are used more than once, sized by their number."""
+    repeated = used.groupBy("file").agg(F.sum("n").alias("n")).where("n > 1").select("file")
+    repeated = checkpointed(spark, repeated, "repeated-files")
+    size, wanted = FEWEST_BITS, min(MOST_BITS, BITS_EACH * repeated.count())
+    while size < wanted:
+        size *= 2
+    bit = F.col("file") % size + 1
+    parts = repeated.groupBy(F.call_function("bitmap_bucket_number", bit).alias("bucket")).agg(
+        F.call_function("bitmap_construct_agg", F.call_function("bitmap_bit_position", bit)).alias("bits")
     )
-    table = np.zeros(FILTER_BITS // 8, np.uint8)
+    table = np.zeros(size // 8, np.uint8)
     for row in parts.toLocalIterator():
         low = (row["bucket"] - 1) * len(row["bits"])
         table[low : low + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
@@ -234,7 +240,7 @@ def _counted(spark: SparkSession, distinct: DataFrame, length: int) -> DataFrame
 def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, text_hash, spans`` of documents with repeats: arrays of byte
     bounds (start, stop, start, ...), which may overlap."""
-    pieces = checkpointed(spark, _filed(docs, length, _filter(_filed(docs, length, None))), "filed-pieces")
+    pieces = checkpointed(spark, _filed(docs, length, _filter(spark, _filed(docs, length, None))), "filed-pieces")
     digest = F.unhex(F.md5("piece")).alias("digest")
     # Equal pieces are sorted once, however often they occur.
     distinct = pieces.groupBy("file", "piece").agg(F.count("*").alias("n"))
@@ -291,7 +297,8 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
         pieces.select("doc_id", "text_hash", "file", "first", digest)
         .join(marks, ["file", "digest"])
         .groupBy("doc_id", "text_hash")
-        .agg(F.flatten(F.collect_list(shifted)).alias("spans"))
+        # A set, since rows that repeat both id and text find the same.
+        .agg(F.flatten(F.collect_set(shifted)).alias("spans"))
     )
 
 
@@ -300,7 +307,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
     UTF-8, the bytes and maximal runs removed, and what is left.
 
     Null counts as empty; texts shorter than ``length`` lose nothing; of equal
-    texts all copies lose their repeats; an empty table gives an empty result;
+    texts all copies lose their repeats, and rows without an id theirs; an empty table gives an empty result;
     other columns are ignored; repeated rows each come back."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     spans = repeated_spans(spark, docs, length)
@@ -320,8 +327,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    same = keyed["doc_id"].eqNullSafe(spans["doc_id"]) & (keyed["text_hash"] == spans["text_hash"])
     return (
-        keyed.join(spans, ["doc_id", "text_hash"], "left")
-        .select("doc_id", "text", "spans")
+        keyed.join(spans, same, "left")
+        .select(keyed["doc_id"], "text", "spans")
         .mapInPandas(cut, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     )

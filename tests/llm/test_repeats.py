@@ -47,3 +47,32 @@ def test_large_files_are_counted_like_sorted_ones(spark, monkeypatch):
     counted = repeats._counted
     monkeypatch.setattr(repeats, "_counted", lambda *a: calls.append(1) or counted(*a))
     assert found() == want and want[0] == b"" and calls
+
+
+def test_rows_without_or_with_repeated_ids_lose_their_repeats(spark):
+    rng = np.random.default_rng(6)
+    noise = lambda n: "".join(rng.choice(list("abcdefghij "), n))
+    shared = noise(250)
+    # Different digits beside the shared string, so that it ends there.
+    texts = [f"{noise(90)}{i}{shared}{i}{noise(90)}" for i in range(3)] + [noise(400)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (None, texts[3]), (8, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = remove_repeats(spark, docs).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 0), (0, 0), (0, 250), (0, 250), (7, 250), (8, 0)]
+    twice = spark.createDataFrame([(7, texts[3])] * 5, docs.schema)
+    assert [r.n_removed for r in remove_repeats(spark, twice).collect()] == [400] * 5
+
+
+def test_repeats_are_found_whatever_the_size_of_the_filter(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    texts = ["".join(rng.choice(list("abcdefghij "), 300)) for _ in range(40)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts + texts[:9])], "doc_id bigint, text string")
+    sizes = []
+    for fewest, each in ((1 << 20, 32), (1 << 16, 1 << 17)):
+        monkeypatch.setattr(repeats, "FEWEST_BITS", fewest)
+        monkeypatch.setattr(repeats, "BITS_EACH", each)
+        made = repeats._filter(spark, repeats._filed(docs, repeats.LENGTH, None))
+        sizes.append(len(made))
+        gone = {r.doc_id for r in remove_repeats(spark, docs).where("n_removed = 300").collect()}
+        assert gone == {*range(9), *range(40, 49)}
+    assert sizes[0] != sizes[1]
