@@ -73,3 +73,19 @@ def test_long_texts_are_scored_whole(monkeypatch):
 def test_one_class_only_gives_its_share(label):
     model = toxicity.fit(["some text", "another"], np.array([label, label]))
     assert model.probabilities(["some text", None]).round(3).tolist() == [label, label]
+
+
+def test_tables_with_odd_rows_are_scored(spark):
+    rows = [(i, sentence(*["gruzzbok"] * (i % 3 == 0)), i % 3 == 0) for i in range(150)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t, _ in rows], "doc_id bigint, text string, score string")
+    labels = spark.createDataFrame([(i, int(y)) for i, _, y in rows] + [(1, None)], "doc_id bigint, toxic int")
+    model = toxicity.train(docs, labels)
+    odd = [(None, rows[0][1], "x"), (5, None, None), (5, "", "x"), (5, rows[1][1], "x"), (5, rows[1][1], "x")]
+    odd = spark.createDataFrame(odd, docs.schema)
+    scores = [r.score for r in toxicity.score(odd, model).collect()]
+    assert len(scores) == 5 and sum(s > 0.5 for s in scores) == 1
+    left = toxicity.keep_below(odd, model, 0.5)
+    assert left.columns == docs.columns and left.count() == 4
+    assert toxicity.score(odd.limit(0), model).count() == 0
+    untrained = toxicity.train(docs.limit(0), labels)
+    assert toxicity.score(odd, untrained).where("score < 0.3").count() == 5
