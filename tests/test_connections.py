@@ -66,3 +66,17 @@ def test_rolling_quantiles_stay_within_their_rank_error(spark, data_root):
             last = first + known.count(r[name]) - 1
             rank = math.ceil(q * len(known))
             assert max(first - rank, rank - last, 0) <= max(1, len(known) / 50), (r, name)
+
+
+def test_missed_connections_join_their_longest_lists_last(spark):
+    def at(hour, minute):
+        return dt.datetime(2024, 2, 1, hour, minute)
+
+    # Made-up flights: two reach airport 2 before midnight, one of them 60 minutes late.
+    rows = [(1, 2, at(20, 0), at(23, 30), 0.0), (3, 2, at(20, 0), at(23, 0), 60.0), (2, 1, at(23, 45), at(23, 59), 0.0)]
+    rows += [(2, 4, at(23, 50), at(23, 59), 0.0), (2, 4, dt.datetime(2024, 2, 2, 0, 15), dt.datetime(2024, 2, 2, 2, 0), 0.0)]
+    flights = spark.createDataFrame(rows, "origin_id bigint, dest_id bigint, dep_ts timestamp_ntz, arr_ts timestamp_ntz, delay_min double")
+    found = cn.missed_connections(flights)
+    assert [tuple(r) for r in found.collect()] == [(2, dt.date(2024, 2, 1), 4, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Inner") < plan.index("Join LeftOuter")
