@@ -149,15 +149,17 @@ def destination_lookback_join(
     return _lookback(flights, buckets, "dest_id", "arr_date", "arr_ts", "dest_history", hours, coverage, hot)
 
 
-def widen_hour_slots(df: DataFrame, hours: int = LOOKBACK_HOURS) -> DataFrame:
+def widen_hour_slots(df: DataFrame, hours: int = LOOKBACK_HOURS, dest_hours: int | None = None) -> DataFrame:
     """Histories to one struct column per hour: ``wo_11h`` (oldest) to ``wo_00h``
-    (the departure hour), then the flight, then ``wd_11h`` to ``wd_00h``."""
+    (the departure hour), then the flight, then ``wd_11h`` to ``wd_00h``.
+    ``dest_hours`` is the length of the destination's history where it differs."""
+    dest_hours = dest_hours or hours
     origin = [
         F.get("origin_history", hours - 1 - s).alias(slot_name("origin", s)) for s in range(hours - 1, -1, -1)
     ]
     dest = [
-        F.get("dest_history", hours - 1 - s).alias(slot_name("destination", s))
-        for s in range(hours - 1, -1, -1)
+        F.get("dest_history", dest_hours - 1 - s).alias(slot_name("destination", s))
+        for s in range(dest_hours - 1, -1, -1)
     ]
     return df.select(*origin, "origin_id", "dest_id", "dep_ts", "arr_ts", *dest, "delay_min")
 

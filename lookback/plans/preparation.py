@@ -41,7 +41,9 @@ class Preparation:
 
     ``stations_small`` tells whether the lookup (and therefore the airport list,
     which is a subset of it) may be broadcast; ``hot_rows`` is the number of
-    flights from which an (airport, date) key is joined by broadcast."""
+    flights from which an (airport, date) key is joined by broadcast.
+    ``dest_hours`` is the destination's part of the lookback where it differs
+    from ``hours``."""
 
     flights_raw: DataFrame
     weather_raw: DataFrame
@@ -50,6 +52,7 @@ class Preparation:
     hours: int = LOOKBACK_HOURS
     coverage: str = tp.COVERAGE_BUCKET
     hot_rows: int | None = HOT_KEY_ROWS
+    dest_hours: int | None = None
 
     @classmethod
     def from_dir(
@@ -154,9 +157,9 @@ class Preparation:
     @cached_property
     def with_destination(self) -> DataFrame:
         hot = self._busy_days("dest_airport_id", ["dest_id", "arr_date"])
-        return tp.destination_lookback_join(self.with_origin, self.buckets, self.hours, self.coverage, hot)
+        return tp.destination_lookback_join(self.with_origin, self.buckets, self.dest_hours or self.hours, self.coverage, hot)
 
     @cached_property
     def joined(self) -> DataFrame:
         """The 29-column flight-weather table."""
-        return tp.widen_hour_slots(self.with_destination, self.hours)
+        return tp.widen_hour_slots(self.with_destination, self.hours, self.dest_hours)

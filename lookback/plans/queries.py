@@ -57,6 +57,14 @@ def _prep(spark: SparkSession, data_dir: str, **kwargs) -> Preparation:
     return Preparation.from_dir(spark, data_dir, **kwargs)
 
 
+def _recent_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joined table with only the hours that become features. A flight needs
+    complete days all the same, so these are the same flights with the same
+    readings, but the join moves a third of the weather."""
+    hours = {"hours": ft.DEFAULT_ORIGIN_RANGE + 1, "dest_hours": ft.DEFAULT_DEST_RANGE + 1}
+    return _prep(spark, data_dir, **hours).joined
+
+
 def _raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_flight_records(spark, table_path(data_dir, FLIGHT_RECORDS))
 
@@ -347,7 +355,7 @@ def weather_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_hour_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ft.select_hour_slots(_prep(spark, data_dir).joined)
+    return ft.select_hour_slots(_recent_weather(spark, data_dir))
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

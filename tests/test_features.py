@@ -75,3 +75,9 @@ def test_drift_against_counting_shares(spark):
     assert got == pytest.approx({"text": 0.5, "number": 2 / 3, "partly": 2 / 3, "same": 0.0})
     empty = {r["column_name"]: r["distance"] for r in feature_drift(table.where("recent"), "recent").collect()}
     assert set(empty.values()) == {None}
+
+
+def test_features_need_only_their_own_hours(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    short = Preparation.from_dir(spark, data, hours=3, dest_hours=6).joined
+    assert [c for c in short.columns if c.startswith("w")] == [f"wo_{h:02d}h" for h in (2, 1, 0)] + [f"wd_{h:02d}h" for h in range(5, -1, -1)]
