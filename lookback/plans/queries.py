@@ -359,12 +359,12 @@ def select_hour_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ft.feature_table(_prep(spark, data_dir).joined)
+    return ft.feature_table(_recent_weather(spark, data_dir))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features differ in the latest week from all earlier days."""
-    table = checkpointed(spark, ft.feature_table(_prep(spark, data_dir).joined, keep_flight=True), "features")
+    table = checkpointed(spark, ft.feature_table(_recent_weather(spark, data_dir), keep_flight=True), "features")
     date = F.to_date(f"{ft.FLIGHT}.dep_ts")
     latest = table.agg(F.max(date)).first()[0]
     recent = F.coalesce(date > F.date_sub(F.lit(latest), fc.RECENT_DAYS), F.lit(False))
@@ -372,12 +372,12 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enc.index_categories(ft.feature_table(_prep(spark, data_dir).joined))
+    return enc.index_categories(ft.feature_table(_recent_weather(spark, data_dir)))
 
 
 def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table, checkpointed: the encoders make several passes."""
-    return checkpointed(spark, ft.feature_table(_prep(spark, data_dir).joined))
+    return checkpointed(spark, ft.feature_table(_recent_weather(spark, data_dir)))
 
 
 def index_vector_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,24 +397,24 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = checkpointed(spark, ft.feature_table(_prep(spark, data_dir).joined, keyed=True))
+    table = checkpointed(spark, ft.feature_table(_recent_weather(spark, data_dir), keyed=True))
     _, encoded = enc.encode_features(table, keep=(ft.FLIGHT_KEY,))
     return enc.features_as_array(sp.balance_classes(encoded, key=ft.FLIGHT_KEY))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = pr.training_rows(spark, _prep(spark, data_dir).joined).rows
+    rows = pr.training_rows(spark, _recent_weather(spark, data_dir)).rows
     return rows.select(vector_to_array("features").alias("features"), "label", "split")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = pr.training_rows(spark, _prep(spark, data_dir).joined).rows
+    rows = pr.training_rows(spark, _recent_weather(spark, data_dir)).rows
     model, _ = pr.fit_and_score(rows)
     return md.forest_summary(spark, model)
 
 
 def predict_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = pr.training_rows(spark, _prep(spark, data_dir).joined).rows
+    rows = pr.training_rows(spark, _recent_weather(spark, data_dir)).rows
     _, predictions = pr.fit_and_score(rows)
     return predictions
 
@@ -429,29 +429,29 @@ def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_weather_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.compare_weather_gain(spark, _prep(spark, data_dir).joined)
+    return pr.compare_weather_gain(spark, _recent_weather(spark, data_dir))
 
 
 def weather_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features the delay model relies on, by the gain of their splits."""
-    found = pr.train_delay_model(spark, _prep(spark, data_dir).joined)
+    found = pr.train_delay_model(spark, _recent_weather(spark, data_dir))
     return fc.feature_importance(spark, PipelineModel(stages=[*found.encoder.stages, found.model]))
 
 
 def score_new_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest week's flights with their chance of arriving late, from a
     model that was trained on earlier flights, stored and loaded."""
-    return fc.score_new_flights(spark, _prep(spark, data_dir).joined)
+    return fc.score_new_flights(spark, _recent_weather(spark, data_dir))
 
 
 def backtest_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the model, retrained week by week, would have predicted each next week."""
-    return fc.backtest(spark, _prep(spark, data_dir).joined)
+    return fc.backtest(spark, _recent_weather(spark, data_dir))
 
 
 def tune_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest sizes and depths by how well they predict unseen dates."""
-    return fc.tune(spark, _prep(spark, data_dir).joined)[0]
+    return fc.tune(spark, _recent_weather(spark, data_dir))[0]
 
 
 def rule_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

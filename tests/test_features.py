@@ -13,6 +13,8 @@ from lookback.operators import features as ft
 from lookback.operators.drift import feature_drift
 from lookback.plans.preparation import Preparation
 
+from rows import mismatch, spark_rows
+
 
 def test_label_threshold(spark):
     df = spark.createDataFrame([(14.9,), (15.0,), (None,)], "delay_min double")
@@ -79,5 +81,8 @@ def test_drift_against_counting_shares(spark):
 
 def test_features_need_only_their_own_hours(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
+    whole = Preparation.from_dir(spark, data).joined
     short = Preparation.from_dir(spark, data, hours=3, dest_hours=6).joined
     assert [c for c in short.columns if c.startswith("w")] == [f"wo_{h:02d}h" for h in (2, 1, 0)] + [f"wd_{h:02d}h" for h in range(5, -1, -1)]
+    got, want = spark_rows(ft.feature_table(short))[1], spark_rows(ft.feature_table(whole))[1]
+    assert want and mismatch(got, want) is None
