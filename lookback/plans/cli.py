@@ -82,7 +82,7 @@ def main(argv: list[str] | None = None) -> None:
     source = args.data_dir if args.job in ("prepare", "refresh") else args.chunks_dir
     size_shuffles(spark, input_bytes(spark, source), args.partition_mb << 20)
     if args.job == "prepare":
-        ch.write_random_chunks(Preparation.from_dir(spark, args.data_dir, fmt=args.format).joined, args.out, seed=args.seed)
+        ch.write_random_chunks(Preparation.from_dir(spark, args.data_dir, fmt=args.format, dates_together=True).joined, args.out, seed=args.seed)
     elif args.job == "refresh":
         refresh_flight_weather(spark, args.data_dir, args.out, args.first, args.last)
     else:

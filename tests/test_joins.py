@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 
 from lookback.operators.joins import hot_keys, salted_join
 from lookback.plans.preparation import Preparation
+from lookback.sources import chunks
 
 from rows import mismatch, spark_rows
 
@@ -29,3 +31,20 @@ def test_hot_airport_days_join_like_the_rest(spark, data_root):
     forced = Preparation.from_dir(spark, data_dir, hot_rows=50).joined
     a, b = spark_rows(normal)[1], spark_rows(forced)[1]
     assert len(a) > 0 and mismatch(a, b) is None
+
+
+def test_chunks_are_written_without_sorting_or_scattering_wide_rows(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    joined = Preparation.from_dir(spark, data_dir, dates_together=True, hot_rows=50).joined
+    settings = ("spark.sql.maxConcurrentOutputFileWriters", "spark.sql.requireAllClusterKeysForCoPartition")
+    before = [spark.conf.get(key) for key in settings]
+    with chunks._unsorted_writes(spark, chunks.CHUNKS):
+        assert spark.conf.get(settings[0]) == str(chunks.CHUNKS)
+        plan = joined.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ShuffledHashJoin \[dest_id", plan)
+    assert len(re.findall(r"Exchange hashpartitioning\(arr_date#\d+, _group#\d+, \d+\)", plan)) == 2
+    chunks.write_random_chunks(joined, str(tmp_path / "chunks"))
+    assert [spark.conf.get(key) for key in settings] == before
+    stored = spark_rows(chunks.read_chunks(spark, str(tmp_path / "chunks"), None).drop("chunk").select(joined.columns))[1]
+    plain = spark_rows(Preparation.from_dir(spark, data_dir).joined)[1]
+    assert len(plain) > 0 and mismatch(stored, plain) is None
