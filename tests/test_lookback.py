@@ -74,6 +74,28 @@ def test_window_coverage_keeps_flights_with_own_hours(spark):
     assert tp.lookback_join(f, w, coverage=tp.COVERAGE_WINDOW).count() == 1
 
 
+def test_window_coverage_with_gaps_around_the_window(spark):
+    """Missing hours before or after a flight's own 12 neither drop it nor move its
+    readings; one among the 12 drops it."""
+    flights = [(1, 2, T(2024, 1, 2, h, 30), T(2024, 1, 2, h + 1), 0.0) for h in (0, 14, 15, 20, 22)]
+    missing = {(1, T(2024, 1, 2, 3)), (1, T(2024, 1, 2, 21)), (2, T(2024, 1, 1, 12))}
+    f = spark.createDataFrame(flights, FLIGHTS)
+    got = tp.lookback_join(f, weather(spark, missing), coverage=tp.COVERAGE_WINDOW).orderBy("dep_ts").collect()
+    assert [r.dep_ts.hour for r in got] == [0, 15, 20]
+    for row in got:
+        for s in range(12):
+            assert row[f"wo_{s:02d}h"].obs_ts == row.dep_ts.replace(minute=0) - dt.timedelta(hours=s)
+            assert row[f"wd_{s:02d}h"].obs_ts == row.arr_ts - dt.timedelta(hours=s)
+
+
+def test_window_coverage_does_not_search_the_readings_per_flight(spark):
+    """Searching all 36 readings of a day for each flight took longer than the join."""
+    f = spark.createDataFrame([(1, 2, T(2024, 1, 2, 20), T(2024, 1, 2, 21), 0.0)], FLIGHTS)
+    joined = tp.lookback_join(f, weather(spark), coverage=tp.COVERAGE_WINDOW)
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "slice(_bucket_history" in plan and "filter(_bucket_history" not in plan
+
+
 def test_repeated_flights_stay_repeated(spark):
     dep = T(2024, 1, 2, 9, 5)
     assert len(join(spark, [(1, 2, dep, arrival(dep), 0.0)] * 3)) == 3
